@@ -34,26 +34,49 @@ def json_object(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), parsed)
 
 
+def json_fields(value: Column) -> Column:
+    """The value's top-level fields as ``map<string, string>``, else null.
+
+    One JSON parse gives every field as text: strings as they are, numbers
+    as written, nested objects and arrays as their JSON text.  Null when the
+    value is not UTF-8 text holding a JSON object.
+    """
+    return F.when(F.is_valid_utf8(value), F.from_json(value.cast("string"), "map<string,string>"))
+
+
 def variant_text(obj: Column, field: str) -> Column:
     """One field of a parsed object as text: strings as is, numbers as written."""
     return obj.getItem(field).cast("string")
 
 
-def event_status(value: Column, obj: Column, require_tweet_id: bool = False) -> Column:
-    """Why a record is rejected, or ``valid``; the checks run in a fixed order."""
-    nested = F.exists(
-        F.map_values(obj),
-        lambda v: F.schema_of_variant(v).startswith("OBJECT")
-        | F.schema_of_variant(v).startswith("ARRAY"),
+def _holds_nested(value: Column) -> Column:
+    """True when some field of the JSON object holds an object or an array."""
+    return F.exists(
+        F.map_values(json_object(value)),
+        lambda v: F.schema_of_variant(v).startswith("OBJECT") | F.schema_of_variant(v).startswith("ARRAY"),
+    )
+
+
+def event_status(value: Column, fields: Column, require_tweet_id: bool = False) -> Column:
+    """Why a record is rejected, or ``valid``; the checks run in a fixed order.
+
+    ``fields`` is :func:`json_fields` of the value.  Only when a field's
+    text starts like an object or an array is the value parsed again with
+    types (as a VARIANT) to tell a nested value from a string.
+    """
+    looks_nested = F.exists(
+        F.map_values(fields),
+        lambda v: F.coalesce(v.startswith("{") | v.startswith("["), F.lit(False)),
     )
-    unknown = F.exists(F.map_keys(obj), lambda k: ~F.array_contains(F.expr(_KNOWN), k))
+    unknown = F.exists(F.map_keys(fields), lambda k: ~F.array_contains(F.expr(_KNOWN), k))
     status = (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(EMPTY))
-        .when(obj.isNull() | nested, F.lit(MALFORMED))
+        .when(fields.isNull(), F.lit(MALFORMED))
+        .when(looks_nested & F.coalesce(_holds_nested(value), F.lit(True)), F.lit(MALFORMED))
         .when(unknown, F.lit(UNKNOWN_FIELD))
     )
     if require_tweet_id:
-        status = status.when(variant_text(obj, "tweetId").isNull(), F.lit(NO_TWEET))
+        status = status.when(fields.getItem("tweetId").isNull(), F.lit(NO_TWEET))
     return status.otherwise(F.lit(VALID))
 
 
@@ -74,15 +97,15 @@ def with_decoded_event(
     Fields are null unless the status is ``valid``.  ``is_retweet`` is the
     repost flag decoded to a boolean.
     """
-    parsed = df.withColumn("_obj", json_object(F.col(value)))
-    status = event_status(F.col(value), F.col("_obj"), require_tweet_id)
+    parsed = df.withColumn("_fields", json_fields(F.col(value)))
+    status = event_status(F.col(value), F.col("_fields"), require_tweet_id)
     parsed = parsed.withColumn("status", status)
     ok = F.col("status") == VALID
     fields = [
-        F.when(ok, variant_text(F.col("_obj"), wire)).alias(EVENT_COLUMNS[wire])
+        F.when(ok, F.col("_fields").getItem(wire)).alias(EVENT_COLUMNS[wire])
         for wire in EVENT_FIELDS
     ]
-    out = parsed.select("*", *fields).drop("_obj")
+    out = parsed.select("*", *fields).drop("_fields")
     return out.withColumn("is_retweet", retweet_flag_to_bool(F.col("is_retweet_flag")))
 
 

@@ -3,7 +3,8 @@
 Bad records never stop a job: each record gets a status, and only
 ``valid`` ones carry event fields.  Decoding runs before de-duplication so
 that the shuffle that removes capture copies moves typed columns, not raw
-bytes.
+bytes.  Copies of a record are equal in every column, so a plain
+``distinct`` (a hash aggregate with map-side combining) removes them.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def decoded_posts(records: DataFrame) -> DataFrame:
     """Every post-log record once, with its status and decoded fields."""
     decoded = with_decoded_event(records)
     keep = ["topic", "rec_partition", "rec_offset", "rec_ts", "status", *POST_FIELDS]
-    return decoded.select(*keep).dropDuplicates(list(RECORD_ID))
+    return decoded.select(*keep).distinct()
 
 
 def tweet_record_decode(records: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def decoded_likes(records: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("rec_key").cast("string").alias("key"),
         *LIKE_FIELDS,
     )
-    return out.dropDuplicates(list(RECORD_ID)) if dedupe else out
+    return out.distinct() if dedupe else out
 
 
 def like_record_decode(records: DataFrame) -> DataFrame:

@@ -87,7 +87,9 @@ def number_in_order(
     # sizes and the numbering window without further shuffles.
     bucketed = bucketed.repartition("_bucket")
     if distinct_on:
-        bucketed = bucketed.dropDuplicates(["_bucket", *distinct_on])
+        # Copies are equal in every column, so a plain distinct removes them
+        # with a hash aggregate (no sort-based first() over wide columns).
+        bucketed = bucketed.distinct()
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket")
     before = Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)

@@ -19,7 +19,8 @@ ARRIVAL = ("rec_ts", "rec_partition", "rec_offset")
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Each record once, whatever the number of stored copies."""
-    return records.dropDuplicates(list(RECORD_ID))
+    # Copies are equal in every column: distinct is a hash aggregate.
+    return records.distinct()
 
 
 def arrival_position(prefix: str = "") -> F.Column:

@@ -17,17 +17,31 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parquet splits by row group, so a small table written as one row group
+    is read by a single task, and every step before the first shuffle
+    would run on one core.  Large inputs are split by the scan already and
+    pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A captured message log (tweet_log, like_log, analytics_log)."""
-    return spark.read.schema(schemas.TOPIC_RECORD).parquet(table_path(root, name))
+    return spread(spark.read.schema(schemas.TOPIC_RECORD).parquet(table_path(root, name)))
 
 
 def read_raw_posts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(schemas.RAW_POST).parquet(table_path(root, "raw_posts"))
+    return spread(spark.read.schema(schemas.RAW_POST).parquet(table_path(root, "raw_posts")))
 
 
 def read_like_requests(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(schemas.LIKE_REQUEST).parquet(table_path(root, "like_requests"))
+    return spread(spark.read.schema(schemas.LIKE_REQUEST).parquet(table_path(root, "like_requests")))
 
 
 def read_session_catalog(spark: SparkSession, root: str) -> DataFrame:
