@@ -106,11 +106,21 @@ def weighted_draw(spark: SparkSession, catalog: DataFrame, n: int = 10_000, seed
 
 
 def generate_catalog_posts(
-    spark: SparkSession, catalog: DataFrame, prefixes: DataFrame, n: int = 10_000, seed: int = 0
+    spark: SparkSession,
+    catalog: DataFrame,
+    prefixes: DataFrame,
+    n: int = 10_000,
+    seed: int = 0,
+    prefix_seed: int = 0,
 ) -> DataFrame:
-    """Drawn sessions turned into post events; draws of speakerless sessions give nothing."""
+    """Drawn sessions turned into post events; draws of speakerless sessions give nothing.
+
+    Each drawn session posts its :func:`catalog_posts` event (prefix chosen
+    with ``prefix_seed``), so a session announces itself the same way
+    whichever draw picks it.
+    """
     draws = weighted_draw(spark, catalog, n, seed)
-    events = catalog_posts(catalog.dropDuplicates(["sessionID", "conference"]), prefixes, seed)
+    events = catalog_posts(catalog.dropDuplicates(["sessionID", "conference"]), prefixes, prefix_seed)
     events = events.withColumnRenamed("tweet_id", "sessionID")
     joined = draws.join(events, ["sessionID", "conference"])
     return joined.select(
