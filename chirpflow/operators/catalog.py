@@ -151,3 +151,14 @@ def merge_post_sources(live: DataFrame, generated: DataFrame) -> DataFrame:
     return live.select(F.lit("live").alias("source"), *cols).unionByName(
         generated.select(F.lit("catalog").alias("source"), *cols)
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what session_speakers returns.
+SESSION_SPEAKERS_SQL = """
+SELECT sessionID, conference, code, title,
+       participants[1].firstName AS speaker_first,
+       participants[1].lastName AS speaker_last,
+       CAST(len(list_filter(participants, lambda p: p IS NOT NULL)) AS INTEGER) AS speakers
+FROM session_catalog
+WHERE participants[1] IS NOT NULL
+"""

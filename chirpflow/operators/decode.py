@@ -69,8 +69,12 @@ def valid_posts(records: DataFrame, require_tweet_id: bool = True) -> DataFrame:
 LIKE_FIELDS = ("tweet_id", "conference", "author", "text", "hashtag")
 
 
-def decoded_likes(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Every like-log record with status, key text and decoded like fields."""
+def decoded_likes(records: DataFrame, dedupe: bool = True, fields: tuple[str, ...] = LIKE_FIELDS) -> DataFrame:
+    """Every like-log record with status, key text and the requested like fields.
+
+    Asking only for the fields a job needs keeps the de-duplication
+    shuffle narrow (post texts are by far the widest column).
+    """
     decoded = with_decoded_event(records, require_tweet_id=True)
     out = decoded.select(
         "topic",
@@ -79,7 +83,7 @@ def decoded_likes(records: DataFrame, dedupe: bool = True) -> DataFrame:
         "rec_ts",
         "status",
         F.col("rec_key").cast("string").alias("key"),
-        *LIKE_FIELDS,
+        *fields,
     )
     return out.distinct() if dedupe else out
 
@@ -99,6 +103,6 @@ def like_record_decode(records: DataFrame) -> DataFrame:
     )
 
 
-def valid_likes(records: DataFrame) -> DataFrame:
+def valid_likes(records: DataFrame, fields: tuple[str, ...] = LIKE_FIELDS) -> DataFrame:
     """Valid likes with their record position, each record once."""
-    return decoded_likes(records).where(F.col("status") == VALID).drop("status")
+    return decoded_likes(records, fields=fields).where(F.col("status") == VALID).drop("status", "key")

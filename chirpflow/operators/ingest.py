@@ -104,3 +104,44 @@ def post_event_records(events: DataFrame) -> DataFrame:
     return events.where(F.col("tweet_id").isNotNull()).select(
         F.col("tweet_id").alias("rec_key"), value.alias("rec_value")
     )
+
+
+def publish_post_events(events: DataFrame, post_log: str, mode: str = "append") -> None:
+    """Append post events to a post-log folder as keyed JSON records."""
+    from chirpflow.schemas import TWEETS_TOPIC
+
+    ingest_records = post_event_records(events).withColumn("topic", F.lit(TWEETS_TOPIC))
+    ingest_records.write.mode(mode).parquet(post_log)
+
+
+# Reference SQL (DuckDB, tables as views) stating what the raw-post jobs return.
+POST_CONFERENCE_SQL = """
+SELECT coalesce(id_str, CAST(id AS VARCHAR)) AS post_id,
+       list_filter(list_transform(entities.hashtags, lambda t: lower(t.text)),
+                   lambda x: x IN ('oraclecode', 'javaone', 'oow17'))[-1] AS conference
+FROM raw_posts
+"""
+
+POST_EXTRA_HASHTAG_SQL = """
+SELECT coalesce(id_str, CAST(id AS VARCHAR)) AS post_id,
+       list_filter(list_transform(entities.hashtags, lambda t: lower(t.text)),
+                   lambda x: x IS NOT NULL AND x NOT IN ('oraclecode', 'javaone', 'oow17'))[-1] AS hashtag
+FROM raw_posts
+"""
+
+RETWEET_LINEAGE_SQL = """
+SELECT coalesce(id_str, CAST(id AS VARCHAR)) AS post_id,
+       retweeted_status IS NOT NULL AS is_retweet,
+       CASE WHEN retweeted_status IS NOT NULL THEN 'y' ELSE 'n' END AS retweet_flag,
+       coalesce(retweeted_status.id_str, CAST(retweeted_status.id AS VARCHAR)) AS original_tweet_id
+FROM raw_posts
+"""
+
+TRACKED_POST_FILTER_SQL = r"""
+SELECT coalesce(id_str, CAST(id AS VARCHAR)) AS post_id, text
+FROM raw_posts
+WHERE coalesce(len(list_filter(entities.hashtags,
+                               lambda t: lower(t.text) IN ('oraclecode', 'javaone', 'oow17'))) > 0, false)
+   OR coalesce(len(list_filter(regexp_split_to_array(lower(text), '[^\p{L}\p{N}_]+'),
+                               lambda w: w IN ('oraclecode', 'javaone', 'oow17'))) > 0, false)
+"""

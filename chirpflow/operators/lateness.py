@@ -33,3 +33,16 @@ def late_records(records: DataFrame, delay: str = "1 minute", chunk: int = CHUNK
     lag = (F.unix_micros("high_ts") - F.unix_micros("rec_ts")) / F.lit(1_000_000.0)
     late = joined.where(F.col("high_ts") > F.col("rec_ts") + F.expr(f"INTERVAL {delay}"))
     return late.select("rec_partition", "rec_offset", "rec_ts", "high_ts", lag.alias("lag_seconds"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the late-record report returns.
+LATE_RECORD_REPORT_SQL = """
+SELECT rec_partition, rec_offset, rec_ts, high_ts,
+       (epoch_us(high_ts) - epoch_us(rec_ts)) / 1000000.0 AS lag_seconds
+FROM (
+  SELECT *, max(rec_ts) OVER (PARTITION BY topic, rec_partition ORDER BY rec_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_ts
+  FROM (SELECT DISTINCT topic, rec_partition, rec_offset, rec_ts FROM like_log)
+)
+WHERE high_ts > rec_ts + INTERVAL 1 MINUTE
+"""

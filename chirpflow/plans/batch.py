@@ -38,14 +38,17 @@ def valid_posts(spark: SparkSession, root: str) -> DataFrame:
     return decode.valid_posts(_tweet_log(spark, root))
 
 
-def valid_likes(spark: SparkSession, root: str) -> DataFrame:
-    """Valid like records, each once."""
-    return decode.valid_likes(_like_log(spark, root))
+KEY_FIELDS = ("tweet_id", "conference")
+
+
+def valid_likes(spark: SparkSession, root: str, fields: tuple[str, ...] = decode.LIKE_FIELDS) -> DataFrame:
+    """Valid like records, each once, with the requested like fields."""
+    return decode.valid_likes(_like_log(spark, root), fields)
 
 
 def numbered_likes(spark: SparkSession, root: str) -> DataFrame:
     """Valid likes with ``seq``, their arrival number among all like-log records."""
-    decoded = decode.decoded_likes(_like_log(spark, root), dedupe=False)
+    decoded = decode.decoded_likes(_like_log(spark, root), dedupe=False, fields=KEY_FIELDS).drop("key")
     numbered = logs.with_arrival_seq(decoded)
     return numbered.where(F.col("status") == VALID).drop("status")
 
@@ -257,7 +260,7 @@ def like_count_changelog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, root: str) -> DataFrame:
-    return windows.window_like_count(valid_likes(spark, root))
+    return windows.window_like_count(valid_likes(spark, root, KEY_FIELDS))
 
 
 def like_count_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +272,7 @@ def like_count_frequency_per_event(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conference_like_total(spark: SparkSession, root: str) -> DataFrame:
-    return windows.like_totals(valid_likes(spark, root))
+    return windows.like_totals(valid_likes(spark, root, ("conference",)))
 
 
 def conference_like_total_per_event(spark: SparkSession, root: str) -> DataFrame:
@@ -277,7 +280,7 @@ def conference_like_total_per_event(spark: SparkSession, root: str) -> DataFrame
 
 
 def tweet_like_total(spark: SparkSession, root: str) -> DataFrame:
-    return windows.likes_per_tweet(valid_likes(spark, root))
+    return windows.likes_per_tweet(valid_likes(spark, root, KEY_FIELDS))
 
 
 def top_liked(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
@@ -349,27 +352,27 @@ def retweet_share(spark: SparkSession, root: str) -> DataFrame:
 
 def conference_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     posts_all = decode.valid_posts(_tweet_log(spark, root), require_tweet_id=False)
-    return analytics.daily_activity(posts_all, valid_likes(spark, root))
+    return analytics.daily_activity(posts_all, valid_likes(spark, root, KEY_FIELDS))
 
 
 def author_like_totals(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.author_like_totals(valid_likes(spark, root))
+    return analytics.author_like_totals(valid_likes(spark, root, ("tweet_id", "conference", "author")))
 
 
 def hashtag_like_totals(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.hashtag_like_totals(valid_likes(spark, root))
+    return analytics.hashtag_like_totals(valid_likes(spark, root, ("tweet_id", "conference", "hashtag")))
 
 
 def tweet_like_summary(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.tweet_like_summary(valid_likes(spark, root), latest_post_version(spark, root))
+    return analytics.tweet_like_summary(valid_likes(spark, root, KEY_FIELDS), latest_post_version(spark, root))
 
 
 def approx_distinct_liked_tweets(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.approx_distinct_liked(valid_likes(spark, root))
+    return analytics.approx_distinct_liked(valid_likes(spark, root, KEY_FIELDS))
 
 
 def approx_heavy_hitter_tweets(spark: SparkSession, root: str, phi: float = 0.01) -> DataFrame:
-    return analytics.heavy_hitters(valid_likes(spark, root), phi)
+    return analytics.heavy_hitters(valid_likes(spark, root, ("tweet_id",)), phi)
 
 
 def approx_window_count_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -89,8 +89,13 @@ def number_in_order(
     if distinct_on:
         # Copies are equal in every column, so a plain distinct removes them
         # with a hash aggregate (no sort-based first() over wide columns).
+        # Bucket sizes need only the identifying columns, which lets the
+        # optimizer drop every other column (and its computation) there.
+        ids = bucketed.select("_bucket", *distinct_on).distinct()
         bucketed = bucketed.distinct()
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    else:
+        ids = bucketed
+    sizes = ids.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket")
     before = Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     # At most n rows: a bounded table, safe to order globally and broadcast.

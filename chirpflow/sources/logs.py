@@ -43,3 +43,12 @@ def topic_record_scan(records: DataFrame) -> DataFrame:
         F.octet_length("rec_value").cast("int").alias("value_bytes"),
     )
     return with_arrival_seq(narrow)
+
+
+# Reference SQL (DuckDB, tables as views) stating what topic_record_scan returns.
+TOPIC_RECORD_SCAN_SQL = """
+SELECT topic, rec_partition, rec_offset, rec_ts,
+       CAST(octet_length(rec_value) AS INTEGER) AS value_bytes,
+       row_number() OVER (ORDER BY rec_ts, rec_partition, rec_offset) AS seq
+FROM (SELECT DISTINCT topic, rec_partition, rec_offset, rec_ts, rec_value FROM like_log)
+"""
