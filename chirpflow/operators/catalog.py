@@ -98,8 +98,8 @@ def weighted_draw(spark: SparkSession, catalog: DataFrame, n: int = 10_000, seed
         edge += weight
         pick = F.when(u_conf < F.lit(edge), F.lit(name)).otherwise(pick)
     draws = draws.select("draw", pick.alias("conference"), _uniform(seed, F.col("draw"), F.lit(2)).alias("_u"))
-    # One row per catalog: a tiny table.
-    sized = draws.join(F.broadcast(sizes), "conference").withColumn(
+    # One row per catalog; adaptive execution broadcasts it once measured small.
+    sized = draws.join(sizes, "conference").withColumn(
         "_i", F.floor(F.col("_u") * F.col("_k")).cast("bigint") + 1
     )
     return sized.join(numbered, ["conference", "_i"]).select("draw", "sessionID", "conference")

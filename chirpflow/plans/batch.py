@@ -57,8 +57,15 @@ def like_clicks(spark: SparkSession, root: str) -> DataFrame:
     return clicks.parse_like_requests(tables.read_like_requests(spark, root))
 
 
+def click_key_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Tweet ids of a 2% sample of like requests, to find popular tweets cheaply."""
+    return clicks.sample_click_keys(tables.read_like_requests(spark, root))
+
+
 def resolved_clicks(spark: SparkSession, root: str, post_columns: list[str] | None = None) -> DataFrame:
-    return clicks.resolve_likes(like_clicks(spark, root), valid_posts(spark, root), post_columns)
+    return clicks.resolve_likes(
+        like_clicks(spark, root), valid_posts(spark, root), post_columns, key_sample=click_key_sample(spark, root)
+    )
 
 
 # ---------------------------------------------------------------- decoding and codecs
@@ -184,7 +191,9 @@ def like_resolve(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unresolved_like_requests(spark: SparkSession, root: str) -> DataFrame:
-    return clicks.unresolved_likes(like_clicks(spark, root), valid_posts(spark, root))
+    return clicks.unresolved_likes(
+        like_clicks(spark, root), valid_posts(spark, root), key_sample=click_key_sample(spark, root)
+    )
 
 
 _EVENT_COLUMNS = [
