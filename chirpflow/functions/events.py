@@ -98,6 +98,11 @@ def with_decoded_event(
     repost flag decoded to a boolean.
     """
     parsed = df.withColumn("_fields", json_fields(F.col(value)))
+    # The parsed map passes through a one-element explode: filters on the
+    # decoded columns cannot be pushed below a generator, so the optimizer
+    # does not copy the JSON parse into pushed-down filters (which would
+    # parse every value twice).
+    parsed = parsed.withColumn("_fields", F.explode(F.array(F.col("_fields"))))
     status = event_status(F.col(value), F.col("_fields"), require_tweet_id)
     parsed = parsed.withColumn("status", status)
     ok = F.col("status") == VALID
