@@ -44,6 +44,16 @@ def json_fields(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), F.from_json(value.cast("string"), "map<string,string>"))
 
 
+def parse_once(df: DataFrame, column: str) -> DataFrame:
+    """Pass ``column`` through a one-element explode, fixing where it is computed.
+
+    Filters on columns derived from a parsed value cannot be pushed below a
+    generator, so the optimizer does not copy an expensive parse into
+    pushed-down filters (which would parse every value twice).
+    """
+    return df.withColumn(column, F.explode(F.array(F.col(column))))
+
+
 def variant_text(obj: Column, field: str) -> Column:
     """One field of a parsed object as text: strings as is, numbers as written."""
     return obj.getItem(field).cast("string")
@@ -97,12 +107,7 @@ def with_decoded_event(
     Fields are null unless the status is ``valid``.  ``is_retweet`` is the
     repost flag decoded to a boolean.
     """
-    parsed = df.withColumn("_fields", json_fields(F.col(value)))
-    # The parsed map passes through a one-element explode: filters on the
-    # decoded columns cannot be pushed below a generator, so the optimizer
-    # does not copy the JSON parse into pushed-down filters (which would
-    # parse every value twice).
-    parsed = parsed.withColumn("_fields", F.explode(F.array(F.col("_fields"))))
+    parsed = parse_once(df.withColumn("_fields", json_fields(F.col(value))), "_fields")
     status = event_status(F.col(value), F.col("_fields"), require_tweet_id)
     parsed = parsed.withColumn("status", status)
     ok = F.col("status") == VALID

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpflow.functions.codecs import board_json, board_slots
+from chirpflow.functions.events import parse_once
 from chirpflow.plans.sequence import number_in_order
 
 SLOTS = 4
@@ -87,7 +88,7 @@ def decode_leaderboards(records: DataFrame) -> DataFrame:
         board_slots(F.col("rec_value")).alias("nrs"),
         *extra,
     )
-    return decoded.where(F.col("nrs").isNotNull())
+    return parse_once(decoded, "nrs").where(F.col("nrs").isNotNull())
 
 
 def unpack_leaderboards(boards: DataFrame) -> DataFrame:
