@@ -9,6 +9,11 @@ from chirpflow.operators.windows import WINDOW
 from chirpflow.plans.sequence import rank_within_groups
 
 
+def utc_day(ts: str) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / F.lit(86_400)).cast("int"))
+
+
 def conference_post_count(posts: DataFrame) -> DataFrame:
     """Post records per conference; reposts and re-published versions all count."""
     return (
@@ -20,7 +25,7 @@ def conference_post_count(posts: DataFrame) -> DataFrame:
 
 def daily_activity(posts: DataFrame, likes: DataFrame) -> DataFrame:
     """Per UTC day and conference: posts, likes and distinct liked tweets."""
-    day = F.to_date("rec_ts")
+    day = utc_day("rec_ts")
     p = (
         posts.where(F.col("conference").isNotNull())
         .groupBy(day.alias("day"), "conference")
@@ -89,7 +94,7 @@ def approx_distinct_liked(likes: DataFrame, lg_entries: int = 14) -> DataFrame:
     """
     return (
         likes.where(F.col("conference").isNotNull())
-        .groupBy(F.to_date("rec_ts").alias("day"), "conference")
+        .groupBy(utc_day("rec_ts").alias("day"), "conference")
         .agg(
             F.count(F.lit(1)).alias("likes"),
             F.theta_sketch_estimate(F.theta_sketch_agg("tweet_id", lg_entries)).alias("distinct_tweets"),
