@@ -48,8 +48,9 @@ def valid_likes(spark: SparkSession, root: str, fields: tuple[str, ...] = decode
 
 def numbered_likes(spark: SparkSession, root: str) -> DataFrame:
     """Valid likes with ``seq``, their arrival number among all like-log records."""
-    decoded = decode.decoded_likes(_like_log(spark, root), dedupe=False, fields=KEY_FIELDS).drop("key")
-    numbered = logs.with_arrival_seq(decoded)
+    raw = _like_log(spark, root)
+    decoded = decode.decoded_likes(raw, dedupe=False, fields=KEY_FIELDS).drop("key")
+    numbered = logs.with_arrival_seq(decoded, raw=raw)
     return numbered.where(F.col("status") == VALID).drop("status")
 
 

@@ -73,16 +73,23 @@ def number_in_order(
     distinct_on: Sequence[str] | None = None,
     buckets: int | None = None,
     descending: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the rank from 1 of each row in ``order``, without gaps.
 
     ``order`` must identify a row.  With ``distinct_on``, rows equal in
     those columns are exact copies (equal in ``order`` too) and are kept
     once.  With ``descending`` the last row in ``order`` gets 1.
+
+    ``keys_from`` may hold the same rows as ``df`` before costly derived
+    columns were added (with the ``order`` and ``distinct_on`` columns);
+    the boundary sampling and the bucket sizes then read it instead.
     """
     n = buckets or shuffle_partitions(df.sparkSession)
-    bounds = bucket_bounds(df, order[0], n)
-    bucketed = df.withColumn("_bucket", _bucket_of(_spread_value(df, order[0]), bounds))
+    source = df if keys_from is None else keys_from
+    bounds = bucket_bounds(source, order[0], n)
+    bucket = _bucket_of(_spread_value(df, order[0]), bounds)
+    bucketed = df.withColumn("_bucket", bucket)
     # Hash-partitioning on the bucket serves the de-duplication, the bucket
     # sizes and the numbering window without further shuffles.
     bucketed = bucketed.repartition("_bucket")
@@ -91,10 +98,11 @@ def number_in_order(
         # with a hash aggregate (no sort-based first() over wide columns).
         # Bucket sizes need only the identifying columns, which lets the
         # optimizer drop every other column (and its computation) there.
-        ids = bucketed.select("_bucket", *distinct_on).distinct()
+        keys = source.select(*dict.fromkeys([*order, *distinct_on]))
+        ids = keys.withColumn("_bucket", bucket).select("_bucket", *distinct_on).distinct()
         bucketed = bucketed.distinct()
     else:
-        ids = bucketed
+        ids = source.select(*order).withColumn("_bucket", bucket)
     sizes = ids.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket")
     before = Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)

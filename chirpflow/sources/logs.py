@@ -28,9 +28,13 @@ def arrival_position(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in ARRIVAL])
 
 
-def with_arrival_seq(records: DataFrame, name: str = "seq") -> DataFrame:
-    """Each record once, numbered 1..n in (rec_ts, rec_partition, rec_offset) order."""
-    return number_in_order(records, ARRIVAL, name=name, distinct_on=RECORD_ID)
+def with_arrival_seq(records: DataFrame, name: str = "seq", raw: DataFrame | None = None) -> DataFrame:
+    """Each record once, numbered 1..n in (rec_ts, rec_partition, rec_offset) order.
+
+    ``raw`` is the undecoded log the records come from, if they carry
+    decoded columns; sampling and counting then skip the decoding.
+    """
+    return number_in_order(records, ARRIVAL, name=name, distinct_on=RECORD_ID, keys_from=raw)
 
 
 def topic_record_scan(records: DataFrame) -> DataFrame:
