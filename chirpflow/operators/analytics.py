@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,18 +105,49 @@ def approx_distinct_liked(likes: DataFrame, lg_entries: int = 14) -> DataFrame:
     )
 
 
-def heavy_hitters(likes: DataFrame, phi: float = 0.01) -> DataFrame:
-    """Tweets holding at least ``phi`` of all likes, with their like counts and share.
+def _frequent_items(k: int):
+    """Misra-Gries summary of one task's tweet ids, at most ``k`` counters.
 
-    Counts are combined inside each task before the shuffle, so memory per
-    task is bounded by the distinct tweets it sees; the reported counts are
-    exact, well within any error allowance.
+    Each Arrow batch is counted exactly and merged into the counters; when
+    more than k remain, the (k+1)-th largest count is subtracted from all
+    and non-positive counters are dropped.  A counter then underestimates
+    its tweet's count by at most (rows seen) / (k + 1).  The task's row
+    count is emitted with a null tweet id.
     """
-    counts = likes.groupBy("tweet_id").agg(F.count(F.lit(1)).alias("likes"))
-    total = likes.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("likes") >= F.lit(phi) * total).select(
-        "tweet_id", "likes", (F.col("likes") / total).alias("share")
-    )
+
+    def run(batches):
+        counters: dict[str, int] = {}
+        seen = 0
+        for pdf in batches:
+            seen += len(pdf)
+            for key, c in pdf["tweet_id"].value_counts().items():
+                counters[key] = counters.get(key, 0) + int(c)
+            if len(counters) > k:
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {key: c - cut for key, c in counters.items() if c > cut}
+        keys = [None, *counters]
+        yield pd.DataFrame({"tweet_id": keys, "c": [seen, *counters.values()]})
+
+    return run
+
+
+def heavy_hitters(likes: DataFrame, phi: float = 0.01) -> DataFrame:
+    """Tweets holding at least ``phi`` of all likes, from one bounded-memory pass.
+
+    Every task summarises its likes in at most k = ceil(10 / phi) counters
+    (:func:`_frequent_items`); summing the summaries underestimates each
+    tweet by at most N / (k + 1) <= phi * N / 10.  Reporting estimates of
+    at least 0.9 * phi * N therefore keeps every tweet with phi * N likes
+    or more and none with fewer than phi * N / 2.  At most k rows per task
+    meet in the final aggregation.
+    """
+    k = math.ceil(10 / phi)
+    summaries = likes.select("tweet_id").mapInPandas(_frequent_items(k), "tweet_id string, c long")
+    merged = summaries.groupBy("tweet_id").agg(F.sum("c").alias("likes"))
+    total = merged.where(F.col("tweet_id").isNull()).select("likes").scalar()
+    return merged.where(
+        F.col("tweet_id").isNotNull() & (F.col("likes") >= F.lit(0.9 * phi) * total)
+    ).select("tweet_id", "likes", (F.col("likes") / total).alias("share"))
 
 
 def window_count_quantiles(counts: DataFrame, accuracy: int = 10_000) -> DataFrame:

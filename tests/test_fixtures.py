@@ -164,3 +164,22 @@ def test_late_like_dropped_by_watermark(spark):
               for r in jobs.window_counts_view(spark, out).collect()}
     assert counts[("A", 0)] == 3 and counts[("A", 20)] == 2 and counts[("Z", 300)] == 2
     assert dropped_by_watermark(query) >= 1
+
+
+def test_heavy_hitter_summary_prunes_within_bounds(spark):
+    from chirpflow.operators.analytics import heavy_hitters
+
+    random.seed(11)
+    ids = ["h1"] * 3000 + ["h2"] * 1200 + ["m"] * 500 + [f"t{random.randint(0, 4000)}" for _ in range(6000)]
+    random.shuffle(ids)
+    likes = spark.createDataFrame([(t,) for t in ids], "tweet_id string").repartition(6)
+    n, phi = len(ids), 0.2
+    exact = pd.Series(ids).value_counts()
+    got = {r.tweet_id: r.likes for r in heavy_hitters(likes, phi).collect()}
+    for tid, c in exact.items():
+        if c >= phi * n:
+            assert tid in got
+        if c < phi * n / 2:
+            assert tid not in got
+    for tid, est in got.items():
+        assert exact[tid] - n * phi / 10 <= est <= exact[tid]

@@ -149,6 +149,7 @@ def test_tweet_like_summary_and_approximations(spark, dataset):
             assert tid not in heavy
     for tid, r in heavy.items():
         assert abs(r.likes - exact[tid]) <= n * 0.001 and math.isclose(r.share, r.likes / n)
+        assert r.likes <= exact[tid]
     tracked = counts[counts.conference.notna()]
     for r in batch.approx_window_count_quantiles(spark, dataset).collect():
         vals = tracked[tracked.conference == r.conference].like_count
