@@ -1,6 +1,7 @@
 """Post versions, per-conference reports and approximations against pandas."""
 
 import math
+from datetime import datetime
 
 import pandas as pd
 
@@ -27,11 +28,15 @@ def _latest(posts):
     return last.reset_index()
 
 
+def _as_utc(v):
+    """Spark returns timestamps as naive datetimes in the session zone (UTC here)."""
+    if isinstance(v, datetime) and v.tzinfo is None:
+        return pd.Timestamp(v).tz_localize("UTC")
+    return v
+
+
 def _spark_rows(df, cols):
-    out = []
-    for r in df.select(*cols).collect():
-        out.append(tuple(pd.Timestamp(v).tz_localize("UTC") if hasattr(v, "tzinfo") and hasattr(v, "year") and getattr(v, "tzinfo", None) is None and hasattr(v, "hour") else v for v in r))
-    return _rows(out)
+    return _rows(tuple(_as_utc(v) for v in r) for r in df.select(*cols).collect())
 
 
 def test_latest_post_version_and_history(spark, dataset):
