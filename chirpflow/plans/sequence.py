@@ -2,12 +2,12 @@
 
 Spark numbers rows only inside one window partition; an unpartitioned
 ``row_number()`` would pull the whole table into one task.  Instead the
-rows are cut into buckets of about equal size along the leading order
-column, rows are numbered inside their bucket, and the bucket sizes are
-turned into starting offsets.
+rows are cut into buckets of about equal size in the order, rows are
+numbered inside their bucket, and the bucket sizes are turned into
+starting offsets.
 
 A row's bucket is a pure function of its values: the boundaries are
-quantiles computed once, before the plan is built.  Both uses of the
+sampled keys fixed once, before the plan is built.  Both uses of the
 buckets (sizes and numbering) therefore agree even though Spark plans and
 runs them separately and may re-run either after losing an executor.
 """
@@ -18,52 +18,53 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chirpflow.session import shuffle_partitions
 
 
-def _spread_value(df: DataFrame, column: str) -> Column:
-    """A numeric view of the leading order column, monotone in its order."""
-    dtype = df.schema[column].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(column).cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(column)).cast("bigint")
-    return F.col(column).cast("bigint")
+def _bucket_of(key: Column, bounds: list[Column]) -> Column:
+    """Number of boundaries <= key, found by a balanced CASE tree.
 
-
-def _bucket_of(value: Column, bounds: list[int]) -> Column:
-    """Number of boundaries <= value, found by a balanced CASE tree.
-
-    Each row costs about log2(len(bounds)) comparisons.
+    ``key`` and the boundaries are structs of the order columns, compared
+    field by field; each row costs about log2(len(bounds)) comparisons.
     """
 
     def search(lo: int, hi: int) -> Column:
-        # bounds[lo:hi] are undecided; lo boundaries are known to be <= value.
+        # bounds[lo:hi] are undecided; lo boundaries are known to be <= key.
         if lo >= hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(value < F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+        return F.when(key < bounds[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
 
-    return F.when(value.isNull(), F.lit(0)).otherwise(search(0, len(bounds)))
+    return search(0, len(bounds))
 
 
-def bucket_bounds(df: DataFrame, column: str, buckets: int) -> list[int]:
-    """Quantile boundaries cutting ``column`` into about ``buckets`` equal parts.
+def bucket_bounds(df: DataFrame, order: Sequence[str], buckets: int, per_bucket: int = 20) -> list[Column]:
+    """Boundaries cutting ``df`` into about ``buckets`` equal parts in ``order``.
 
-    Returns at most ``buckets - 1`` distinct values; only this short list
-    reaches the driver.
+    A uniform sample of about ``per_bucket`` rows per bucket is sorted and
+    every ``per_bucket``-th key becomes a boundary, so even a value of the
+    leading column shared by a large share of the rows is split by the
+    following columns.  Only the sample (bounded by ``buckets``) reaches
+    the driver.
     """
     if buckets <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 20 * buckets)
-    row = df.select(
-        F.percentile_approx(_spread_value(df, column), probs, accuracy).alias("q")
-    ).first()
-    values = row["q"] if row is not None and row["q"] is not None else []
-    return sorted({int(v) for v in values if v is not None})
+    total = df.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, buckets * per_bucket / total)
+    sample = df.select(*order).sample(fraction=fraction, seed=buckets).orderBy(*order).collect()
+    step = max(1, len(sample) // buckets)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    bounds, last = [], None
+    for row in sample[step::step][: buckets - 1]:
+        key = tuple(row)
+        if key == last:
+            continue
+        last = key
+        bounds.append(F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order, key)]))
+    return bounds
 
 
 def number_in_order(
@@ -87,8 +88,8 @@ def number_in_order(
     """
     n = buckets or shuffle_partitions(df.sparkSession)
     source = df if keys_from is None else keys_from
-    bounds = bucket_bounds(source, order[0], n)
-    bucket = _bucket_of(_spread_value(df, order[0]), bounds)
+    bounds = bucket_bounds(source, order, n)
+    bucket = _bucket_of(F.struct(*[F.col(c) for c in order]), bounds)
     bucketed = df.withColumn("_bucket", bucket)
     # Hash-partitioning on the bucket serves the de-duplication, the bucket
     # sizes and the numbering window without further shuffles.

@@ -183,3 +183,15 @@ def test_heavy_hitter_summary_prunes_within_bounds(spark):
             assert tid not in got
     for tid, est in got.items():
         assert exact[tid] - n * phi / 10 <= est <= exact[tid]
+
+
+def test_numbering_splits_one_shared_timestamp(spark):
+    from chirpflow.plans.sequence import bucket_bounds
+
+    rows = [("t", i % 3, i, T0) for i in range(3000)]
+    df = spark.createDataFrame(rows, "topic string, rec_partition int, rec_offset long, rec_ts timestamp")
+    order = ["rec_ts", "rec_partition", "rec_offset"]
+    assert len(bucket_bounds(df, order, 6)) >= 3
+    got = {r.rec_offset: r.seq for r in number_in_order(df, order, buckets=6).collect()}
+    exp = sorted(rows, key=lambda r: (r[3], r[1], r[2]))
+    assert got == {r[2]: i for i, r in enumerate(exp, start=1)}

@@ -163,3 +163,17 @@ def test_tweet_like_summary_and_approximations(spark, dataset):
             assert v in set(vals)
             assert (vals < v).sum() <= (q + 0.01) * len(vals)
             assert (vals <= v).sum() >= (q - 0.01) * len(vals)
+
+
+def test_post_timeline_and_recent_likes(spark, dataset):
+    posts = brute.posts(dataset, require_tweet_id=False).sort_values(
+        ["rec_ts", "rec_partition", "rec_offset"], ascending=False)
+    exp = [(i, t, c) for i, (t, c) in enumerate(zip(posts.tweet_id, posts.conference), start=1)]
+    got = [(r["rank"], r.tweet_id, r.conference) for r in batch.post_timeline(spark, dataset).orderBy("rank").collect()]
+    assert [(_norm(a), _norm(b), _norm(c)) for a, b, c in got] == [(_norm(a), _norm(b), _norm(c)) for a, b, c in exp]
+    limited = batch.post_timeline(spark, dataset, limit=5).orderBy("rank").collect()
+    assert [r.tweet_id for r in limited] == [r[1] for r in got[:5]]
+    likes = brute.likes(dataset).sort_values(["rec_ts", "rec_partition", "rec_offset"], ascending=False).head(4)
+    recent = batch.recent_likes(spark, dataset).orderBy("rank").collect()
+    assert [(r["rank"], r.tweet_id, r.hashtag) for r in recent] == [
+        (i, t, None if h is None or h != h else h) for i, (t, h) in enumerate(zip(likes.tweet_id, likes.f_hashtag), start=1)]
