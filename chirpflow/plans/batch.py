@@ -197,6 +197,12 @@ def unresolved_like_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def click_outcomes_by_server(spark: SparkSession, root: str) -> DataFrame:
+    parsed = like_clicks(spark, root)
+    dropped = clicks.unresolved_likes(parsed, valid_posts(spark, root), key_sample=click_key_sample(spark, root))
+    return clicks.outcomes_by_server(parsed, dropped)
+
+
 _EVENT_COLUMNS = [
     "event_type",
     "text",

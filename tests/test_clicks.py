@@ -39,3 +39,18 @@ def test_like_events_decode_back(spark, dataset):
         assert f["tweetId"] == r.rec_key
         exp = res.loc[r.request_id]
         assert (f["tagFilter"], f["author"], f["text"]) == (exp.conference, exp.author, exp.text)
+
+
+def test_click_outcomes_by_server(spark, dataset):
+    clicks = brute.parse_clicks(dataset)
+    _, dropped = brute.resolve(clicks, brute.posts(dataset))
+    reasons = dict(zip(dropped.request_id, dropped.reason)) if len(dropped) else {}
+    exp = {}
+    for c in clicks.itertuples():
+        e = exp.setdefault(c.server, [0, 0, 0, 0])
+        e[0] += 1
+        r = reasons.get(c.request_id)
+        e[1 if r is None else (2 if r == "unknown_tweet" else 3)] += 1
+    got = {r.server: [r.clicks, r.resolved, r.unknown_tweet, r.before_post]
+           for r in batch.click_outcomes_by_server(spark, dataset).collect()}
+    assert got == exp
