@@ -5,9 +5,11 @@ arrived; after each one the board is the top n of all so far.  A count
 can only ever join the board if, when it arrives, fewer than n earlier
 counts of its conference are at least as high.  That test, applied inside
 fixed slices of the arrival order, keeps only a few candidates per slice
-(about n times the log of the slice size).  The exact replay then runs
-over the candidates of a conference alone, which stay few however many
-window counts there are.
+(about n times the log of the slice size).  The same test is applied
+again to the candidates of coarser ranges (a count that fails among the
+candidates also fails among all counts, since whatever beats it is beaten
+by n candidates first), and the exact replay then runs over the few
+candidates of a conference that remain.
 """
 
 from __future__ import annotations
@@ -17,6 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLICE = 1 << 20
+# Each coarser level joins this many ranges of the level below.
+FAN_IN = 1 << 10
+LEVELS = 2
 
 _ENTRY_SCHEMA = "conference string, last_seq long, tweet_id string, window_start timestamp, like_count long"
 
@@ -70,8 +75,12 @@ def leaderboard_history(counts: DataFrame, n: int = 3, slice_size: int = SLICE)
     entries = counts.where(F.col("conference").isNotNull()).select(
         "conference", "last_seq", "tweet_id", "window_start", "like_count"
     )
-    sliced = entries.withColumn("_slice", F.floor(F.col("last_seq") / F.lit(slice_size)))
-    candidates = sliced.groupBy("conference", "_slice").applyInPandas(_slice_candidates(n), _ENTRY_SCHEMA)
+    candidates = entries
+    width = slice_size
+    for _ in range(LEVELS):
+        sliced = candidates.withColumn("_slice", F.floor(F.col("last_seq") / F.lit(width)))
+        candidates = sliced.groupBy("conference", "_slice").applyInPandas(_slice_candidates(n), _ENTRY_SCHEMA)
+        width *= FAN_IN
     out_schema = "conference string, seq long, " + ", ".join(
         f"t{i} string, c{i} long" for i in range(n)
     )

@@ -195,3 +195,27 @@ def test_numbering_splits_one_shared_timestamp(spark):
     got = {r.rec_offset: r.seq for r in number_in_order(df, order, buckets=6).collect()}
     exp = sorted(rows, key=lambda r: (r[3], r[1], r[2]))
     assert got == {r[2]: i for i, r in enumerate(exp, start=1)}
+
+
+def test_leaderboard_history_with_small_slices(spark):
+    from chirpflow.operators.board_history import leaderboard_history
+
+    random.seed(21)
+    rows, seq = [], 0
+    for _ in range(3000):
+        seq += random.randint(1, 3)
+        rows.append((random.choice(["a", "b"]), seq, f"t{random.randint(0, 300)}", T0 + timedelta(seconds=seq), random.randint(1, 40)))
+    counts = spark.createDataFrame(rows, "conference string, last_seq long, tweet_id string, window_start timestamp, like_count long")
+    exp = []
+    for conf in ("a", "b"):
+        board = []
+        for c, s_, t, ws, n in rows:
+            if c != conf:
+                continue
+            new = sorted(board + [(-n, s_, t)])[:3]
+            if new != board:
+                exp.append((conf, s_, tuple((tt, -nn) for nn, _, tt in new)))
+            board = new
+    got = [(r.conference, r.seq, tuple((x["tweetId"], x["count"]) for x in r.nrs if x is not None))
+           for r in leaderboard_history(counts, slice_size=16).collect()]
+    assert sorted(got) == sorted(exp)
