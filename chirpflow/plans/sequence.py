@@ -42,19 +42,18 @@ def _bucket_of(key: Column, bounds: list[Column]) -> Column:
 def bucket_bounds(df: DataFrame, order: Sequence[str], buckets: int, per_bucket: int = 20) -> list[Column]:
     """Boundaries cutting ``df`` into about ``buckets`` equal parts in ``order``.
 
-    A uniform sample of about ``per_bucket`` rows per bucket is sorted and
-    every ``per_bucket``-th key becomes a boundary, so even a value of the
-    leading column shared by a large share of the rows is split by the
-    following columns.  Only the sample (bounded by ``buckets``) reaches
-    the driver.
+    The keys with the smallest hashes form a uniform sample of about
+    ``per_bucket`` keys per bucket, taken in one pass as a per-task top-k.
+    Sorted, every ``per_bucket``-th key becomes a boundary, so even a value
+    of the leading column shared by a large share of the rows is split by
+    the following columns.  Only the sample (bounded by ``buckets``)
+    reaches the driver.
     """
     if buckets <= 1:
         return []
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, buckets * per_bucket / total)
-    sample = df.select(*order).sample(fraction=fraction, seed=buckets).orderBy(*order).collect()
+    keys = [F.col(c) for c in order]
+    sample = df.select(*keys).orderBy(F.xxhash64(*keys)).limit(buckets * per_bucket).collect()
+    sample.sort(key=lambda row: tuple((v is not None, v) for v in row))
     step = max(1, len(sample) // buckets)
     types = {f.name: f.dataType for f in df.schema.fields}
     bounds, last = [], None
