@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpflow.functions.events import VALID, with_decoded_event
-from chirpflow.sources.logs import RECORD_ID
 
 POST_FIELDS = (
     "event_type",
