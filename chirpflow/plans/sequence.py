@@ -74,6 +74,7 @@ def number_in_order(
     buckets: int | None = None,
     descending: bool = False,
     keys_from: DataFrame | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the rank from 1 of each row in ``order``, without gaps.
 
@@ -84,10 +85,14 @@ def number_in_order(
     ``keys_from`` may hold the same rows as ``df`` before costly derived
     columns were added (with the ``order`` and ``distinct_on`` columns);
     the boundary sampling and the bucket sizes then read it instead.
+    ``sample_from`` may be any cheaper frame with the ``order`` columns whose
+    keys are spread like those of ``df``; boundaries only balance the
+    buckets, so they need not come from the very same rows.
     """
     n = buckets or shuffle_partitions(df.sparkSession)
     source = df if keys_from is None else keys_from
-    bounds = bucket_bounds(source, order, n)
+    sampled = source if sample_from is None else sample_from.select(*order).na.drop()
+    bounds = bucket_bounds(sampled, order, n)
     bucket = _bucket_of(F.struct(*[F.col(c) for c in order]), bounds)
     bucketed = df.withColumn("_bucket", bucket)
     # Hash-partitioning on the bucket serves the de-duplication, the bucket
