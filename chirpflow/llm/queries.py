@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 
 from chirpflow.llm.bpe import decode_bpe, encode_bpe
 from chirpflow.llm.language import fit_language_model, language_of
+from chirpflow.llm.mixing import mixing_rates
+from chirpflow.llm.search import nearest_vectors
+from chirpflow.llm.shingles import similar_documents
 from chirpflow.llm.tables import in_test_fold, read_table, staged
 from chirpflow.llm.token_files import index_token_files, with_start, write_token_files
 from chirpflow.llm.toxicity import fit_toxicity_grammar, toxicity_of
+from chirpflow.llm.urls import judge_urls
+from chirpflow.llm.vectors import near_duplicate_vectors
 from chirpflow.session import run_folder
 
 
@@ -57,3 +62,50 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     write_token_files(read_table(spark, root, "documents"), path, vocabulary("byte_bpe_50k.json"), end_id=2)
     index = staged(index_token_files(spark, path), "token-index")
     return with_start(index).select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "length")
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its number of shingles and its group of similar documents."""
+    return similar_documents(read_table(spark, root, "documents"))
+
+
+def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector with its links and the group of near duplicates it is in."""
+    return near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def nearest_vector_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, most=20)
+
+
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages the URL rules allow and block."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, root, "pages"), rules)
+
+
+#: Shares of a mixture by the quality that labels give its documents.
+DOMAIN_WEIGHTS = {"good": 0.9, "plain": 0.1}
+
+
+def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled documents with the domain that their labels put them in."""
+    domain = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "plain")
+    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id")
+
+
+def document_mixing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often to take every document for a mixture of mostly good ones."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    rated = mixing_rates(docs, labelled_domains(docs, read_table(spark, root, "labels")), DOMAIN_WEIGHTS)
+    return rated.select("doc_id", "tokens", "chances", "rate")

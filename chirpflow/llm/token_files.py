@@ -67,8 +67,8 @@ def _known_ids(tokenizer_path: str, dtype: str) -> ChunkIds:
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Encode ``docs`` (doc_id, text) and write them in ascending order of doc_id.
 
-    ``end_id`` closes every document; a null text counts as empty.  Rows that
-    repeat a doc_id are all written.  The vocabulary file must be on every worker.
+    ``end_id`` closes every document; a null text counts as empty and a null
+    doc_id as -1.  Rows that repeat a doc_id are all written.  The vocabulary file must be on every worker.
     """
     dtype = "<u2" if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4"
     end = np.array([end_id], dtype=dtype).tobytes()
@@ -80,7 +80,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             pa.binary(),
         )
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     records = ordered.select(F.arrow_udf(frames, "binary")("doc_id", "text").cast("string").alias("record"))
     records.write.option("lineSep", "\n").text(path)
 
