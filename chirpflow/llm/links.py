@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chirpflow.llm.tables import staged
 
 
-def in_tiles(rows: DataFrame, key: str, row_id: str, most: int) -> DataFrame:
+def in_tiles(rows: DataFrame, key: str, row_id: str, most: int, details: DataFrame | None = None) -> DataFrame:
     """``rows`` that share their ``key`` with another row, sorted by ``tile``.
 
     Two rows of a key meet exactly once: in the tile of their ``block`` if it is
@@ -26,7 +26,7 @@ def in_tiles(rows: DataFrame, key: str, row_id: str, most: int) -> DataFrame:
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
     blocks = F.ceil(F.col("_rows") / most).cast("int")
-    return (
+    dealt = (
         rows.join(sizes, key)
         .withColumn("_blocks", blocks)
         .withColumn("block", F.pmod(F.xxhash64(row_id, F.lit("block")), F.col("_blocks")).cast("int"))
@@ -34,9 +34,10 @@ def in_tiles(rows: DataFrame, key: str, row_id: str, most: int) -> DataFrame:
         .withColumn("tile", F.xxhash64(key, F.least("block", "_other"), F.greatest("block", "_other")))
         .withColumn("mixed", F.col("block") != F.col("_other"))
         .drop("_rows", "_blocks", "_other", key)
-        .repartition("tile")
-        .sortWithinPartitions("tile")
     )
+    if details is not None:
+        dealt = dealt.join(details, [name for name in details.columns if name in dealt.columns])
+    return dealt.repartition("tile").sortWithinPartitions("tile")
 
 
 def tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -23,7 +23,8 @@ WORDS = 5
 #: Of the union of two documents, each of the smallest hashes lies in both with
 #: a chance of their similarity.  That none of 12 does at 0.75 has odds of 6e-8.
 SMALLEST = 12
-MOST_IN_TILE = 1000
+#: Documents in one block of a tile: as bitmaps, and as texts.
+MOST_BITMAPS, MOST_TEXTS = 4000, 1000
 
 _P, _Q = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_P), -1, 1 << 64))
@@ -153,23 +154,24 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sketches = staged(docs.select("doc_id", "text").mapInPandas(sketch, schema), "sketches")
     # Documents with the same shingles go on as one.
     distinct = staged(sketches.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("doc_id")), "distinct")
-    lone = sketches.drop("content").join(distinct.select("doc_id"), "doc_id")
-    posted = lone.select("doc_id", "n", F.explode("smallest").alias("hash"), "shown")
-    posted = posted.select("doc_id", "n", "hash", F.inline("shown"))
-    posted = posted.select("doc_id", "n", "bits", F.xxhash64("hash", "band").alias("place"))
+    alone = sketches.drop("content").join(distinct.select("doc_id"), "doc_id")
+    posted = alone.select("doc_id", F.explode("smallest").alias("hash"), F.col("shown.band").alias("bands"))
+    posted = posted.select("doc_id", "hash", F.explode("bands").alias("band"))
+    posted = posted.select("doc_id", "band", F.xxhash64("hash", "band").alias("place"))
+    bitmaps = alone.select("doc_id", "n", F.inline("shown"))
 
     def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return star_batches(map(_possible, tiles(batches)))
 
-    near = in_tiles(posted, "place", "doc_id", MOST_IN_TILE).mapInPandas(possible, "a long, b long")
-    groups = components(near).withColumnRenamed("node", "doc_id")
+    near = in_tiles(posted, "place", "doc_id", MOST_BITMAPS, bitmaps).mapInPandas(possible, "a long, b long")
+    groups = staged(components(near).withColumnRenamed("node", "doc_id"), "groups")
 
     def proven(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
         return star_batches(_proven(tile, shingler) for tile in tiles(batches))
 
-    texts = docs.select("doc_id", "text").join(groups, "doc_id")
-    links = in_tiles(texts, "component", "doc_id", MOST_IN_TILE).mapInPandas(proven, "a long, b long")
+    texts = docs.select("doc_id", "text")
+    links = in_tiles(groups, "component", "doc_id", MOST_TEXTS, texts).mapInPandas(proven, "a long, b long")
     joined = distinct.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
     by_content = joined.select("content", F.coalesce("component", "doc_id").alias("component_id"))
     return sketches.select("doc_id", "n", "content").join(by_content, "content", "left").select(

@@ -90,13 +90,15 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFram
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, same in batch.groupby(batch["embedding"].map(len)):
+            for _, same in batch.groupby("size"):
                 same["buckets"] = list(bucket_names(unit(same["embedding"])))
-                yield same
+                yield same[["vec_id", "label", "size", "buckets"]]
 
-    schema = f"vec_id long, embedding array<{dict(vectors.dtypes)['embedding'][6:-1]}>, label {dict(vectors.dtypes)['label']}, buckets array<long>"
-    posted = good.mapInPandas(hashed, schema).withColumn("bucket", F.explode(F.array_distinct("buckets")))
-    posted = posted.select("vec_id", "embedding", F.xxhash64("bucket", "label", F.size("embedding")).alias("bucket"))
+    numbers = good.select("vec_id", "embedding")
+    sized = good.withColumn("size", F.size("embedding")).withColumn("label", F.col("label").cast("string"))
+    posted = sized.mapInPandas(hashed, "vec_id long, label string, size int, buckets array<long>")
+    posted = posted.withColumn("bucket", F.explode(F.array_distinct("buckets")))
+    posted = posted.select("vec_id", F.xxhash64("bucket", "label", "size").alias("bucket"))
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -111,10 +113,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFram
         for tile in tiles(batches):
             yield pd.DataFrame({"vec_id": tile["vec_id"], "links": _alike(tile, cosine).sum(axis=1)})
 
-    near = in_tiles(posted, "bucket", "vec_id", MOST_IN_TILE).mapInPandas(links, "a long, b long")
+    near = in_tiles(posted, "bucket", "vec_id", MOST_IN_TILE, numbers).mapInPandas(links, "a long, b long")
     groups = staged(components(near).withColumnRenamed("node", "vec_id"), "groups")
-    members = good.select("vec_id", "embedding").join(groups, "vec_id")
-    counted = in_tiles(members, "component", "vec_id", MOST_IN_TILE).mapInPandas(counts, "vec_id long, links long")
+    counted = in_tiles(groups, "component", "vec_id", MOST_IN_TILE, numbers).mapInPandas(counts, "vec_id long, links long")
     joined = groups.join(counted.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id")
     return vectors.select("vec_id").join(joined, "vec_id", "left").select(
         "vec_id",
