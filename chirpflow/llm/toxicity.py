@@ -140,9 +140,11 @@ def learn_insults(texts: DataFrame, purity: float = 0.9, evidence: float = 9.0)
     of one text are no further evidence.  ``evidence`` is the log-likelihood
     ratio against the term being spread over all texts alike.
     """
-    words = texts.select("toxic", F.array_remove(F.split(F.lower("text"), r"[^\p{L}]+"), "").alias("words"))
-    placed = words.select("toxic", "words", F.posexplode("words").alias("at", "word"))
-    around = F.xxhash64(F.try_element_at("words", F.when(F.col("at") > 0, F.col("at"))), F.try_element_at("words", F.col("at") + 2))
+    words = texts.select("toxic", F.array_remove(F.split(F.lower("text"), r"[^\p{L}]+"), "").alias("word"))
+    shifted = F.concat(F.array(F.lit("")), "word").alias("before"), F.expr("slice(word, 2, size(word))").alias("after")
+    placed = words.where(F.size("word") > 0).select("toxic", F.arrays_zip("word", *shifted).alias("at"))
+    placed = placed.select("toxic", F.inline("at")).where(F.col("word").isNotNull())
+    around = F.xxhash64("before", "after")
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEMS]
     terms = placed.select("toxic", around.alias("around"), F.explode(F.array_compact(F.array("word", *stems))).alias("term"))
     counts = (
