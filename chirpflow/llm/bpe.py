@@ -189,6 +189,7 @@ def decode_bpe(ids: Column | str, ranks_path: str) -> Column:
 
     def decode(lists: pa.Array) -> pa.Array:
         token = _encoder(ranks_path).merges.token.__getitem__
-        return pa.array([None if ids is None else b"".join(map(token, ids)) for ids in lists.to_pylist()], pa.binary())
+        # One row at a time, as numbers take far more room in Python than in Arrow.
+        return pa.array([b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in lists], pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)

@@ -28,21 +28,33 @@ class ChunkIds:
     ``encode`` takes chunks that are not known yet and returns the ids of each.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
         self.encode, self.limit = encode, limit
         self.known: dict[str, bytes] = {}
+        self.stops = dict(zip(".,", encode([".", ","])))
 
     def of_texts(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; null and empty texts have none."""
         for text in texts:
             first, *chunks = cut(text) if text else [""]
-            if new := list(set(chunks).difference(self.known)):
-                if len(self.known) + len(new) > self.limit:
+            ids = list(map(self.known.get, chunks))
+            if None in ids:
+                missing = [i for i, known in enumerate(ids) if known is None]
+                new = {chunks[i] for i in missing}
+                if len(self.known) + 2 * len(new) > self.limit:
                     self.known.clear()
-                    new = list(set(chunks))
-                self.known.update(zip(new, self.encode([" " + chunk for chunk in new])))
+                self._learn(new)
+                for i in missing:
+                    ids[i] = self.known[chunks[i]]
             start = self.encode([first]) if first else []
-            yield b"".join([*start, *map(self.known.__getitem__, chunks)])
+            yield b"".join([*start, *ids])
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode ``new`` chunks; a token never spans a letter and the full stop or comma after it."""
+        words = {chunk: chunk[:-1] for chunk in new if chunk[-1:] in self.stops and chunk[:-1].isalpha()}
+        fresh = list({words.get(chunk, chunk) for chunk in new}.difference(self.known))
+        self.known.update(zip(fresh, self.encode([" " + chunk for chunk in fresh])))
+        self.known.update([(chunk, self.known[word] + self.stops[chunk[-1]]) for chunk, word in words.items()])
 
 
 def id_lists(encoded: list[bytes], dtype: str) -> pa.ListArray:

@@ -9,6 +9,7 @@ name order hold the documents in ascending order of their ids.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -55,6 +56,7 @@ def payloads(content: bytes) -> Iterator[tuple[int, bytes]]:
 @cache
 def _known_ids(tokenizer_path: str, dtype: str) -> ChunkIds:
     """One cache of the tokenizer's output for each worker process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.encode_special_tokens = True
 
