@@ -23,6 +23,27 @@ VALID = "valid"
 _KNOWN = "array(" + ", ".join(f"'{name}'" for name in EVENT_FIELDS) + ")"
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether ``text`` is one JSON value with nothing after it.
+
+    JSON readers stop at the end of the first value.  In an array with a number
+    behind it, whatever follows that value breaks the array or makes it longer.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+
+
+def as_written(text: Column, field: str, parsed: Column) -> Column:
+    """A top-level field's text, with decimal numbers as they stand in the JSON ``text``.
+
+    Parsing turns 1.50 into 1.5 and 1e3 into 1000.0.
+    """
+    token = F.regexp_extract(text, rf'"{field}"\s*:\s*(-?[0-9]+[.eE][0-9.eE+-]*)', 1)
+    return F.when(parsed.rlike(r"^-?[0-9]+\.") & (token != ""), token).otherwise(parsed)
+
+
 def json_object(value: Column) -> Column:
     """The value parsed as a JSON object (``map<string, variant>``), else null.
 
@@ -31,7 +52,7 @@ def json_object(value: Column) -> Column:
     """
     text = value.cast("string")
     parsed = F.try_parse_json(text).try_cast("map<string,variant>")
-    return F.when(F.is_valid_utf8(value), parsed)
+    return F.when(F.is_valid_utf8(value) & is_one_value(text), parsed)
 
 
 def json_fields(value: Column) -> Column:
@@ -41,7 +62,8 @@ def json_fields(value: Column) -> Column:
     as written, nested objects and arrays as their JSON text.  Null when the
     value is not UTF-8 text holding a JSON object.
     """
-    return F.when(F.is_valid_utf8(value), F.from_json(value.cast("string"), "map<string,string>"))
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(value) & is_one_value(text), F.from_json(text, "map<string,string>", _STRICT))
 
 
 def parse_once(df: DataFrame, column: str) -> DataFrame:
@@ -112,7 +134,7 @@ def with_decoded_event(
     parsed = parsed.withColumn("status", status)
     ok = F.col("status") == VALID
     fields = [
-        F.when(ok, F.col("_fields").getItem(wire)).alias(EVENT_COLUMNS[wire])
+        F.when(ok, as_written(F.col(value).cast("string"), wire, F.col("_fields").getItem(wire))).alias(EVENT_COLUMNS[wire])
         for wire in EVENT_FIELDS
     ]
     out = parsed.select("*", *fields).drop("_fields")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Creation time as the live feed writes it: weekday, month, day, time,
 # UTC offset +0000 and year, e.g. "Mon Oct 05 10:12:33 +0000 2026".
-CREATED_AT_SHAPE = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4}$"
+CREATED_AT_SHAPE = r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4}$"
 CREATED_AT_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 
 

@@ -93,14 +93,15 @@ def approx_distinct_liked(likes: DataFrame, lg_entries: int = 14) -> DataFrame:
 
     The sketch keeps at most 2^lg_entries hashes per group, is exact below
     that many distinct tweets and has a relative standard error of about
-    2^(-lg_entries/2) above it (0.8% for the default).
+    2^(-lg_entries/2) above it (0.8% for the default).  Ids carry a prefix, as
+    sketches leave out empty strings.
     """
     return (
         likes.where(F.col("conference").isNotNull())
         .groupBy(utc_day("rec_ts").alias("day"), "conference")
         .agg(
             F.count(F.lit(1)).alias("likes"),
-            F.theta_sketch_estimate(F.theta_sketch_agg("tweet_id", lg_entries)).alias("distinct_tweets"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("#"), "tweet_id"), lg_entries)).alias("distinct_tweets"),
         )
     )
 

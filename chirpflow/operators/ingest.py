@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from chirpflow.functions.events import bool_to_retweet_flag, event_json
 from chirpflow.functions.hashtags import last_other_tag, last_tracked_tag, mentions_tracked
 from chirpflow.functions.timefmt import parse_created_at
-from chirpflow.schemas import POST_EVENT_TYPE, TRACKED_TERMS
+from chirpflow.schemas import POST_EVENT_TYPE, TRACKED_TERMS, TWEETS_TOPIC
+from chirpflow.streaming.io import publish_records
 
 
 def post_id() -> Column:
@@ -88,7 +89,7 @@ def ingest_raw_posts(raw: DataFrame, terms: Sequence[str] = TRACKED_TERMS) -> tu
 
 def post_event_records(events: DataFrame) -> DataFrame:
     """Post events as keyed post-log records (key tweet id, JSON value)."""
-    flag = bool_to_retweet_flag(F.coalesce(F.col("is_retweet"), F.lit(False)))
+    flag = bool_to_retweet_flag(F.coalesce(F.col("is_retweet").cast("boolean"), F.lit(False)))
     value = event_json(
         F.lit(POST_EVENT_TYPE),
         F.col("text"),
@@ -106,12 +107,20 @@ def post_event_records(events: DataFrame) -> DataFrame:
     )
 
 
-def publish_post_events(events: DataFrame, post_log: str, mode: str = "append") -> None:
-    """Append post events to a post-log folder as keyed JSON records."""
-    from chirpflow.schemas import TWEETS_TOPIC
+#: Log partitions from here on belong to generated posts, those before to live ones.
+GENERATED_PARTITIONS = 1_000_000
 
-    ingest_records = post_event_records(events).withColumn("topic", F.lit(TWEETS_TOPIC))
-    ingest_records.write.mode(mode).parquet(post_log)
+
+def publish_post_events(events: DataFrame, post_log: str, run: int) -> None:
+    """Add generated post events to a post log that may also hold live posts.
+
+    ``run`` numbers the additions; a run that is already in the log is left as
+    it is.  Fields that generated posts lack are written as null.
+    """
+    wanted = ("is_retweet", "author", "conference", "hashtag", "language", "created_at", "original_tweet_id")
+    full = events.withColumns({name: F.lit(None).cast("string") for name in wanted if name not in events.columns})
+    records = post_event_records(full).withColumns({"topic": F.lit(TWEETS_TOPIC), "rec_ts": F.current_timestamp()})
+    publish_records(records, post_log, GENERATED_PARTITIONS + run, first_partition=GENERATED_PARTITIONS)
 
 
 # Reference SQL (DuckDB, tables as views) stating what the raw-post jobs return.

@@ -88,11 +88,11 @@ def like_totals(likes: DataFrame) -> DataFrame:
 
 def like_totals_per_event(counts: DataFrame) -> DataFrame:
     """Sum of every emitted count: n(n+1)/2 for a window with n likes."""
-    n = F.col("like_count")
+    emitted = F.expr("like_count * (like_count + 1) div 2")
     return (
         counts.where(F.col("conference").isNotNull())
         .groupBy("conference")
-        .agg(F.sum(n * (n + 1) / 2).cast("bigint").alias("like_total"))
+        .agg(F.sum(emitted).alias("like_total"))
     )
 
 

@@ -16,6 +16,7 @@ from chirpflow.operators import analytics, catalog, clicks, dashboard, decode, i
 from chirpflow.operators.board_history import leaderboard_history
 from chirpflow.operators.lateness import late_records
 from chirpflow.schemas import BOARDS_TOPIC, COUNTS_TOPIC, LIKE_EVENT_TYPE
+from chirpflow.session import run_folder
 from chirpflow.sources import logs, tables
 
 # ---------------------------------------------------------------- inputs
@@ -179,10 +180,15 @@ def catalog_weighted_draw(spark: SparkSession, root: str, n: int = 10_000, seed:
     return catalog.weighted_draw(spark, tables.read_session_catalog(spark, root), n, seed)
 
 
-def catalog_post_generation(spark: SparkSession, root: str, n: int = 10_000, seed: int = 0) -> DataFrame:
-    return catalog.generate_catalog_posts(
+def catalog_post_generation(
+    spark: SparkSession, root: str, n: int = 10_000, seed: int = 0, post_log: str | None = None
+) -> DataFrame:
+    """Posts drawn from the session catalogs, also added to ``post_log`` (a fresh one if not given)."""
+    posts = catalog.generate_catalog_posts(
         spark, tables.read_session_catalog(spark, root), tables.read_post_prefixes(spark, root), n, seed
     )
+    ingest.publish_post_events(posts, post_log or run_folder(spark, "post_log"), run=seed)
+    return posts
 
 
 def post_source_merge(spark: SparkSession, root: str) -> DataFrame:

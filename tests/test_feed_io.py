@@ -33,9 +33,9 @@ def test_board_messages(spark, dataset):
 def test_publish_catalog_posts_to_post_log(spark, dataset):
     log = tempfile.mkdtemp(prefix="chirpflow-postlog-") + "/post_log"
     events = batch.catalog_posts(spark, dataset)
-    ingest.publish_post_events(events, log)
+    ingest.publish_post_events(events, log, run=0)
     records = spark.read.parquet(log).collect()
     assert len(records) == events.count()
     for r in records[:100]:
-        status, fields = brute.decode_value(r.rec_value.encode("utf-8"))
-        assert status == "valid" and fields["tweetId"] == r.rec_key and r.topic == "tweets"
+        status, fields = brute.decode_value(bytes(r.rec_value))
+        assert status == "valid" and fields["tweetId"] == bytes(r.rec_key).decode() and r.topic == "tweets"
