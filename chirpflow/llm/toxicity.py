@@ -9,6 +9,7 @@ what each kind of clause weighs is learned from labelled texts.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chirpflow.llm.tables import sample_by_class
+from chirpflow.llm.tables import sample_by_class, staged
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORTING, END = 0, 1, 2, 3, 4, 5, 8
 
@@ -133,33 +134,36 @@ _ROLE_OF = {role: frozenset(words.split()) for role, words in ROLE_WORDS.items()
 STEMS = (4, 5)
 
 
-def learn_insults(texts: DataFrame, purity: float = 0.9, evidence: float = 9.0) -> frozenset[str]:
+def learn_insults(texts: DataFrame, purity: float = 0.9, mistakes: float = 0.1) -> frozenset[str]:
     """Words and word starts that are found nearly only in toxic ``texts`` (text, toxic).
 
-    A term counts once for each pair of neighbours it stands between, so copies
-    of one text are no further evidence.  ``evidence`` is the log-likelihood
-    ratio against the term being spread over all texts alike.
+    A term counts once in a text and once between the same two neighbours, so
+    neither one long text nor copies of a text are more evidence.  The start of
+    a word counts only if three words or more begin with it.  Its log-likelihood ratio against being
+    spread over all texts alike must be so large that of all terms about
+    ``mistakes`` would reach it by chance.
     """
-    words = texts.select("toxic", F.array_remove(F.split(F.lower("text"), r"[^\p{L}]+"), "").alias("word"))
+    words = texts.select("toxic", F.xxhash64("text").alias("doc"), F.array_remove(F.split(F.lower("text"), r"[^\p{L}]+"), "").alias("word"))
     shifted = F.concat(F.array(F.lit("")), "word").alias("before"), F.expr("slice(word, 2, size(word))").alias("after")
-    placed = words.where(F.size("word") > 0).select("toxic", F.arrays_zip("word", *shifted).alias("at"))
-    placed = placed.select("toxic", F.inline("at")).where(F.col("word").isNotNull())
-    around = F.xxhash64("before", "after")
+    placed = words.where(F.size("word") > 0).select("toxic", "doc", F.arrays_zip("word", *shifted).alias("at"))
+    placed = placed.select("toxic", "doc", F.inline("at")).where(F.col("word").isNotNull())
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEMS]
-    terms = placed.select("toxic", around.alias("around"), F.explode(F.array_compact(F.array("word", *stems))).alias("term"))
-    counts = (
-        terms.distinct()
-        .groupBy("term")
-        .agg(F.sum("toxic").cast("double").alias("bad"), F.count("*").cast("double").alias("all"))
+    terms = placed.select("toxic", "doc", "word", F.xxhash64("before", "after").alias("around"), F.explode(F.array_compact(F.array("word", *stems))).alias("term"))
+    once = terms.groupBy("toxic", "term", "around").agg(F.min("doc").alias("doc"), F.min("word").alias("word"))
+    by_text = once.groupBy("toxic", "term", "doc").agg(F.min("word").alias("word"))
+    totals = by_text.groupBy("term").agg(
+        F.sum("toxic").cast("double").alias("bad"), F.count("*").cast("double").alias("all"), F.approx_count_distinct("word").alias("words")
     )
-    share = terms.agg(F.avg("toxic")).first()[0] or 0.0
+    counts = staged(totals, "terms")
+    share, tried = counts.agg(F.try_divide(F.sum("bad"), F.sum("all")), F.count("*")).first()
+    share, evidence = share or 0.0, math.log(max(1, tried) / mistakes)
     if not 0 < share < 1:
         return frozenset()
     good = F.col("all") - F.col("bad")
     ratio = F.col("bad") * F.log(F.col("bad") / (F.col("all") * share)) + F.when(
         good > 0, good * F.log(good / (F.col("all") * (1 - share)))
     ).otherwise(0.0)
-    strong = counts.where((F.col("bad") >= purity * F.col("all")) & (ratio >= evidence))
+    strong = counts.where((F.col("bad") >= purity * F.col("all")) & (ratio >= evidence) & (~F.col("term").endswith("*") | (F.col("words") >= 3)))
     return frozenset(row.term for row in strong.select("term").collect())  # a lexicon, from a bounded sample
 
 
