@@ -118,7 +118,7 @@ def test_insults_are_learned_and_clauses_weighed(spark):
     for i in range(200):
         text = _sentence(rng, words, 30).split()
         if i % 2:
-            text[rng.randrange(30)] = rng.choice(["grobnik", "grobnak"])  # made-up insults
+            text[rng.randrange(30)] = rng.choice(["grobnik", "grobnak", "grobnuk"])  # made-up insults
         rows.append((i, " ".join(text), i % 2))
     texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     grammar = toxicity.fit_toxicity_grammar(texts)
