@@ -1,10 +1,12 @@
 """Toxicity of texts by a weighted grammar of small transducers.
 
-Words become symbols: insult, threat, target, negation, reporting, other.
+Words become symbols: insult, hint, threat, target, negation, reporting, other.
 One transducer for each of these roles reads the symbols of a clause; composed
 they tell what the clause says, such as an insult at someone or a denied one.
-Only clauses that hold an insult or a threat count.  Which words insult and
-what each kind of clause weighs is learned from labelled texts.
+Only clauses that hold an insult, a hint or a threat count.  Hints are words
+that also stand in harmless texts, but rarely; they tell by how densely they
+stand.  Which words insult or hint and what each kind of clause weighs is
+learned from labelled texts.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.llm.tables import sample_by_class, staged
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORTING, END = 0, 1, 2, 3, 4, 5, 8
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORTING, HINT, END = 0, 1, 2, 3, 4, 5, 6, 8
 
 # Words that set the role of an insult or threat, in the languages of the corpus.
 ROLE_WORDS = {
@@ -32,7 +34,7 @@ ROLE_WORDS = {
 }
 _WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:,]['\")\]]*$")
-_TRIGGERS = bytes([INSULT, THREAT, INSULT | END, THREAT | END])
+_TRIGGERS = bytes([INSULT, THREAT, HINT, INSULT | END, THREAT | END, HINT | END])
 _HAS_TRIGGER = re.compile(b"[" + re.escape(_TRIGGERS) + b"]")
 
 
@@ -48,6 +50,7 @@ class Transducer:
 ROLES = (
     Transducer({(0, INSULT): 1}, {1: "insult"}),
     Transducer({(0, THREAT): 1}, {1: "threat"}),
+    Transducer({(0, HINT): 1}, {1: "hint"}),
     Transducer({(0, TARGET): 1}, {1: "target"}),
     Transducer({(0, NEGATION): 1, (1, INSULT): 2, (1, THREAT): 2}, {2: "negated"}),
     Transducer({(0, REPORTING): 1, (1, INSULT): 2, (1, THREAT): 2}, {2: "reported"}),
@@ -60,7 +63,7 @@ def compose(parts: Iterable[Transducer]) -> tuple[dict[tuple[int, int], int], li
     states = [(0,) * len(parts)]
     arcs = {}
     for state in states:
-        for symbol in range(1, 6):
+        for symbol in range(1, 7):
             after = tuple(part.arcs.get((s, symbol), s) for part, s in zip(parts, state))
             if after not in states:
                 states.append(after)
@@ -69,28 +72,44 @@ def compose(parts: Iterable[Transducer]) -> tuple[dict[tuple[int, int], int], li
 
 
 _ARCS, _SAYS = compose(ROLES)
+#: Hints count as dense if there is one in so many words.
+DENSE = 64
+
+
+def hinted(places: list[int]) -> str:
+    """What clauses with hints only say together, by how closely the hints follow each other."""
+    if any(third - first < 3 * DENSE for first, third in zip(places, places[2:])):
+        return "dense hints"
+    return "two hints" if any(second - first < DENSE for first, second in zip(places, places[1:])) else "lone hints"
+
+
+_HINTED = {"dense hints": 0.9, "two hints": 0.3, "lone hints": 0.04}
 
 
 def prior(clause: str) -> float:
     """How likely a clause of this kind is toxic before any text was seen."""
-    if not clause:
-        return 0.02
+    if not clause or clause in _HINTED:
+        return _HINTED.get(clause, 0.02)
     return (0.9 if "target" in clause else 0.8) - 0.4 * ("negated" in clause) - 0.3 * ("reported" in clause)
 
 
 @dataclass
 class ToxicityGrammar:
-    """Insulting words, or word starts that end in ``*``, and a chance for each kind of clause."""
+    """Insulting and hinting words, or word starts that end in ``*``, and a chance for each kind of clause."""
 
     insults: frozenset[str]
-    chances: dict[str, float] = field(default_factory=lambda: {says: prior(says) for says in _SAYS})
+    hints: frozenset[str] = frozenset()
+    chances: dict[str, float] = field(default_factory=lambda: {says: prior(says) for says in [*_SAYS, *_HINTED]})
     symbols: dict[str, int] = field(default_factory=dict, repr=False)
 
     def symbol(self, written: str) -> int:
         """The symbol of a word as written in a text, marked if a clause ends with it."""
         end = END if _CLAUSE_END.search(written) else 0
         for word in _WORD.findall(written):
-            if word in self.insults or any(f"{word[:n]}*" in self.insults for n in STEMS if len(word) >= n):
+            terms = {word, *(f"{word[:n]}*" for n in STEMS if len(word) >= n)}
+            if not terms.isdisjoint(self.hints):
+                return HINT | end
+            if not terms.isdisjoint(self.insults):
                 return INSULT | end
             for role, words in _ROLE_OF.items():
                 if word in words:
@@ -110,8 +129,8 @@ class ToxicityGrammar:
             return bytes(map(self.symbol, words))
 
     def clauses(self, text: str | None) -> set[str]:
-        """What the clauses with an insult or threat say."""
-        found, symbols, at = set(), self.read(text), 0
+        """What the clauses with an insult or threat say, and the hints of all others together."""
+        found, symbols, at, hints = set(), self.read(text), 0, []
         while trigger := _HAS_TRIGGER.search(symbols, at):
             start = trigger.start()
             while start > at and not symbols[start - 1] & END:
@@ -122,7 +141,12 @@ class ToxicityGrammar:
                 at += 1
                 if symbols[at - 1] & END:
                     break
-            found.add(_SAYS[state])
+            if "insult" in _SAYS[state] or "threat" in _SAYS[state]:
+                found.add(_SAYS[state])
+            else:
+                hints.extend(i for i in range(start, at) if symbols[i] & ~END == HINT)
+        if hints:
+            found.add(hinted(hints))
         return found or {""}
 
     def score(self, text: str | None) -> float:
@@ -131,17 +155,20 @@ class ToxicityGrammar:
 
 
 _ROLE_OF = {role: frozenset(words.split()) for role, words in ROLE_WORDS.items()}
-STEMS = (4, 5)
+STEMS = (3, 4, 5)
+
 
+def learn_insults(texts: DataFrame, purity: float = 0.9, hinting: float = 0.4, mistakes: float = 0.1) -> tuple[frozenset[str], frozenset[str]]:
+    """Insults and hints: words and word starts that are found mostly in toxic ``texts`` (text, toxic).
 
-def learn_insults(texts: DataFrame, purity: float = 0.9, mistakes: float = 0.1) -> frozenset[str]:
-    """Words and word starts that are found nearly only in toxic ``texts`` (text, toxic).
+    Of the texts that hold an insult, a share of ``purity`` is toxic; of those
+    with a hint ``hinting`` is enough, and only word starts are hints.
 
     A term counts once in a text and once between the same two neighbours, so
     neither one long text nor copies of a text are more evidence.  The start of
-    a word counts only if three words or more begin with it.  Its log-likelihood ratio against being
-    spread over all texts alike must be so large that of all terms about
-    ``mistakes`` would reach it by chance.
+    a word counts only if no single word makes up most of it.  Its
+    log-likelihood ratio against being spread over all texts alike must be so
+    large that of all terms about ``mistakes`` would reach it by chance.
     """
     words = texts.select("toxic", F.xxhash64("text").alias("doc"), F.array_remove(F.split(F.lower("text"), r"[^\p{L}]+"), "").alias("word"))
     shifted = F.concat(F.array(F.lit("")), "word").alias("before"), F.expr("slice(word, 2, size(word))").alias("after")
@@ -151,20 +178,21 @@ def learn_insults(texts: DataFrame, purity: float = 0.9, mistakes: float = 0.1)
     terms = placed.select("toxic", "doc", "word", F.xxhash64("before", "after").alias("around"), F.explode(F.array_compact(F.array("word", *stems))).alias("term"))
     once = terms.groupBy("toxic", "term", "around").agg(F.min("doc").alias("doc"), F.min("word").alias("word"))
     by_text = once.groupBy("toxic", "term", "doc").agg(F.min("word").alias("word"))
-    totals = by_text.groupBy("term").agg(
-        F.sum("toxic").cast("double").alias("bad"), F.count("*").cast("double").alias("all"), F.approx_count_distinct("word").alias("words")
-    )
+    by_word = by_text.groupBy("term", "word").agg(F.sum("toxic").cast("double").alias("bad"), F.count("*").cast("double").alias("all"))
+    totals = by_word.groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("all").alias("all"), F.max("bad").alias("most"))
     counts = staged(totals, "terms")
     share, tried = counts.agg(F.try_divide(F.sum("bad"), F.sum("all")), F.count("*")).first()
     share, evidence = share or 0.0, math.log(max(1, tried) / mistakes)
     if not 0 < share < 1:
-        return frozenset()
+        return frozenset(), frozenset()
     good = F.col("all") - F.col("bad")
     ratio = F.col("bad") * F.log(F.col("bad") / (F.col("all") * share)) + F.when(
         good > 0, good * F.log(good / (F.col("all") * (1 - share)))
     ).otherwise(0.0)
-    strong = counts.where((F.col("bad") >= purity * F.col("all")) & (ratio >= evidence) & (~F.col("term").endswith("*") | (F.col("words") >= 3)))
-    return frozenset(row.term for row in strong.select("term").collect())  # a lexicon, from a bounded sample
+    start, pure = F.col("term").endswith("*"), F.col("bad") >= purity * F.col("all")
+    strong = counts.where((ratio >= evidence) & F.when(start, (F.col("bad") >= hinting * F.col("all")) & (2 * F.col("most") <= F.col("bad"))).otherwise(pure))
+    found = strong.select("term", pure.alias("pure")).collect()  # a lexicon, from a bounded sample
+    return frozenset(row.term for row in found if row.pure), frozenset(row.term for row in found if not row.pure)
 
 
 def fit_toxicity_grammar(labelled: DataFrame, most_per_class: int = 3000) -> ToxicityGrammar:
@@ -175,7 +203,7 @@ def fit_toxicity_grammar(labelled: DataFrame, most_per_class: int = 3000) -> Tox
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "text", "toxic")
     sample = sample_by_class(rows, "toxic", "doc_id", most_per_class)
-    grammar = ToxicityGrammar(learn_insults(sample))
+    grammar = ToxicityGrammar(*learn_insults(sample))
 
     def kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
