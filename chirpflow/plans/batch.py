@@ -347,7 +347,10 @@ def leaderboard_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leaderboard_enrichment_feed(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.enrich_board_records(leaderboard_decode(spark, root), valid_posts(spark, root))
+    """Publish one message for each board to a feed, and return the entries in it."""
+    path = run_folder(spark, "board-feed")
+    dashboard.write_feed(dashboard.board_messages(leaderboard_decode(spark, root), valid_posts(spark, root)), path)
+    return dashboard.message_slots(dashboard.read_feed(spark, path, dashboard.BOARD_EVENT))
 
 
 def recent_likes(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
@@ -421,10 +424,12 @@ def late_record_report(spark: SparkSession, root: str, delay: str = "1 minute")
 
 
 def dashboard_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Write the feed, each event type apart, and return its rows without their messages."""
     posts_all = decode.valid_posts(_tweet_log(spark, root), require_tweet_id=False)
-    return dashboard.dashboard_feed(
-        posts_all, conference_post_count(spark, root), leaderboard_enrich(spark, root)
-    )
+    feed = dashboard.dashboard_feed(posts_all, conference_post_count(spark, root), leaderboard_enrich(spark, root))
+    path = run_folder(spark, "dashboard-feed")
+    dashboard.write_feed(feed, path)
+    return spark.read.schema(feed.schema).parquet(path).select([c for c in feed.columns if c != "payload"])
 
 
 def dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -3,31 +3,61 @@
 import json
 import tempfile
 
-from chirpflow.operators import dashboard, ingest
+from chirpflow.operators import dashboard, decode, ingest
 from chirpflow.plans import batch
+from chirpflow.sources.tables import read_log
 from tests import brute
 
 
 def test_feed_types_read_alone(spark, dataset):
     path = tempfile.mkdtemp(prefix="chirpflow-feed-") + "/feed"
-    feed = batch.dashboard_feed(spark, dataset)
-    dashboard.write_feed(feed, path)
-    counts = {r.event_type: r["count"] for r in feed.groupBy("event_type").count().collect()}
-    for kind, n in counts.items():
-        part = dashboard.read_feed(spark, path, kind)
-        assert part.count() == n
-        payload = json.loads(part.first().payload)
-        assert payload["eventType"] == kind
-
-
-def test_board_messages(spark, dataset):
-    slots = batch.leaderboard_enrichment_feed(spark, dataset)
-    msgs = dashboard.board_messages(slots).collect()
-    per_record = {(r.rec_partition, r.rec_offset) for r in slots.collect()}
-    assert len(msgs) == len(per_record)
-    for m in msgs[:50]:
-        body = json.loads(m.message)
-        assert body["eventType"] == "tweetLikesAnalytics" and len(body["nrs"]) >= 1
+    posts, counts = decode.valid_posts(read_log(spark, dataset, "tweet_log"), False), batch.conference_post_count(spark, dataset)
+    boards = batch.leaderboard_enrich(spark, dataset)
+    dashboard.write_feed(dashboard.dashboard_feed(posts, counts, boards), path)
+
+    def sent(kind):
+        return [json.loads(r.payload) for r in dashboard.read_feed(spark, path, kind).collect()]
+
+    def in_order(messages):
+        return sorted(json.dumps(m, sort_keys=True) for m in messages)
+
+    names = ["text", "tweetId", "isARetweet", "author", "tagFilter", "hashtag", "language", "createdAt", "originalTweetId"]
+    columns = ["text", "tweet_id", "is_retweet_flag", "author", "conference", "hashtag", "language", "created_at", "original_tweet_id"]
+    whole = [{"eventType": "tweetEvent"} | {n: r[c] for n, c in zip(names, columns)} for r in posts.collect()]
+    assert in_order(sent("tweetEvent")) == in_order(whole)
+    assert in_order(sent("tweetAnalytics")) == in_order(
+        {"eventType": "tweetAnalytics", "conference": r.conference, "tweetCount": str(r.post_count)} for r in counts.collect()
+    )
+    expected = {}
+    for r in boards.collect():
+        slot = {"tweetId": r.tweet_id, "conference": r.conference, "count": r.like_count, "window": None, "text": r.text, "author": r.author}
+        expected.setdefault(r.conference, [None] * 4)[r["rank"] - 1] = slot
+    assert {m["conference"]: m["nrs"] for m in sent("tweetLikesAnalytics")} == expected
+
+
+def test_board_messages(spark):
+    entry = "struct<tweetId:string,conference:string,count:bigint,window:string>"
+    boards = spark.createDataFrame(
+        [(0, 1, [("a", "javaone", 3, None), None, ("b", "javaone", 1, None), None]), (0, 2, [None, None]), (0, 3, [])],
+        f"rec_partition int, rec_offset bigint, nrs array<{entry}>",
+    )
+    posts = spark.createDataFrame(
+        [("a", "old", 1), ("a", "new", 2)], "tweet_id string, text string, rec_offset bigint"
+    ).selectExpr(
+        "*", "'ann' author", "0 rec_partition", "timestamp_seconds(rec_offset) rec_ts",
+        *(f"cast(null as string) {c}" for c in ("conference", "hashtag", "language", "is_retweet", "original_tweet_id", "created_at")),
+    )
+    messages = dashboard.board_messages(boards, posts)
+    sent = {r.rec_offset: json.loads(r.payload) for r in messages.collect()}
+    first = {"tweetId": "a", "conference": "javaone", "count": 3, "window": None, "text": "new", "author": "ann"}
+    third = {"tweetId": "b", "conference": "javaone", "count": 1, "window": None, "text": None, "author": None}
+    kind = "tweetLikesAnalytics"
+    assert sent == {
+        1: {"eventType": kind, "conference": "javaone", "nrs": [first, None, third, None]},
+        2: {"eventType": kind, "conference": None, "nrs": [None, None]},
+        3: {"eventType": kind, "conference": None, "nrs": []},
+    }
+    assert sorted(r.slot for r in dashboard.message_slots(messages).collect()) == [0, 2]
 
 
 def test_publish_catalog_posts_to_post_log(spark, dataset):
