@@ -1,10 +1,8 @@
-"""Nearest neighbours by a permutation index.
+"""Nearest neighbours by comparing every query with every vector.
 
-A vector is represented by its nearest pivots in order.  Each pivot's file
-tells how near it is to the vectors posted there.  Vectors that see the pivots
-in much the same order are near each other: the footrule, the sum of
-differences in place, ranks all posted vectors, and the best are compared with
-the query exactly.  The index is dealt into blocks, each searched on its own.
+Vectors and queries are dealt into blocks, and each two blocks meet in a tile
+of their own, where one matrix product compares all pairs.  Each tile tells its
+best rows for each query; the best of these are the nearest of all.
 """
 
 from __future__ import annotations
@@ -19,47 +17,32 @@ from pyspark.sql import functions as F
 from chirpflow.llm.links import tiles
 from chirpflow.llm.vectors import usable
 
-PIVOTS = 256
-POSTED = 48
-#: Of each block, the share of vectors that are compared exactly.
-SHARE = 0.12
-#: Vectors that agree with the query on the pivots this far are always compared.
-AGREED = 0.6
 ROWS_IN_BLOCK = 4096
 QUERIES_IN_BLOCK = 16384
-
-
-def lifted(rows: np.ndarray, longest: float) -> np.ndarray:
-    """Rows with one more number, so that the largest inner product is the smallest angle."""
-    more = np.sqrt(np.maximum(longest**2 - np.square(rows).sum(axis=1), 0.0))
-    return np.column_stack([rows, more])
-
-
-def closeness(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """For each row and pivot: ``POSTED`` for its nearest pivot, one less for the next, down to 0."""
-    order = np.argsort(-(rows @ pivots.T), axis=1, kind="stable")[:, :POSTED]
-    posted = np.zeros((len(rows), len(pivots)), dtype=np.int16)
-    np.put_along_axis(posted, order, (POSTED - np.arange(order.shape[1], dtype=np.int16))[None, :], axis=1)
-    return posted
-
-
-def search_block(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, pivots: np.ndarray, longest: float, most: int) -> Iterator[pd.DataFrame]:
-    """The ``most`` nearest of ``rows`` for each query, of those that the pivots point to."""
-    files = np.ascontiguousarray(closeness(lifted(rows, longest), pivots).T)
-    asked = closeness(np.column_stack([queries, np.zeros(len(queries))]), pivots)
-    compared = min(len(rows), max(25 * most, int(SHARE * len(rows))))
-    agreed = AGREED * POSTED * (POSTED + 1) / 2
-    for query, query_id, near in zip(queries, query_ids, asked):
-        seen = np.flatnonzero(near)
-        # What the places have in common; the footrule is a constant less twice this sum.
-        common = np.minimum(files[seen], near[seen, None]).sum(axis=0, dtype=np.int32)
-        least = np.partition(common, len(common) - compared)[len(common) - compared]
-        found = np.flatnonzero(common >= min(least, agreed))
-        found = found[ids[found] != query_id]
-        # Summed row by row, so that equal vectors get equal scores.
-        scores = np.einsum("ij,j->i", rows[found], query)
-        best = np.lexsort((ids[found], -scores))[:most]
-        yield pd.DataFrame({"query_id": query_id, "vec_id": ids[found[best]], "score": scores[best]})
+#: Queries in one matrix product, which bounds its result.
+AT_ONCE = 256
+
+
+def search_block(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, most: int) -> Iterator[pd.DataFrame]:
+    """The ``most`` rows of largest inner product for each query, itself left out."""
+    # How far a matrix product may be off from the same sum in another order.
+    slack = 4 * rows.shape[1] * np.finfo(float).eps * np.linalg.norm(rows, axis=1).max()
+    for start in range(0, len(queries), AT_ONCE):
+        asked, asked_ids = queries[start : start + AT_ONCE], query_ids[start : start + AT_ONCE]
+        near = asked @ rows.T
+        near[asked_ids[:, None] == ids] = -np.inf
+        least = np.partition(near, -min(most, len(rows)), axis=1)[:, -min(most, len(rows))]
+        least -= slack * np.linalg.norm(asked, axis=1)
+        best_ids, best_scores = [], []
+        for query, query_id, products, low in zip(asked, asked_ids, near, least):
+            found = np.flatnonzero((products >= low) & (ids != query_id))
+            # Summed row by row, so that equal vectors get equal scores.
+            scores = np.einsum("ij,j->i", rows[found], query)
+            best = np.lexsort((ids[found], -scores))[:most]
+            best_ids.append(ids[found[best]])
+            best_scores.append(scores[best])
+        counts = [len(found) for found in best_ids]
+        yield pd.DataFrame({"query_id": np.repeat(asked_ids, counts), "vec_id": np.concatenate(best_ids), "score": np.concatenate(best_scores)})
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, most: int = 20) -> DataFrame:
@@ -68,22 +51,19 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, most: int = 20) -> Dat
     Takes (vec_id, embedding) and returns ``query_id``, ``rank``, ``vec_id`` and
     ``score``.  Vectors that are null, zero or hold null or non-finite numbers
     take no part, nor do those of another length than most.  Equal scores are
-    ranked by vec_id.  The pivots are the rows with the smallest hashes.
+    ranked by vec_id.
     """
     good = vectors.where(usable("embedding")).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks"))
     lengths = good.groupBy(F.size("embedding").alias("size")).agg(
         F.count("*").alias("rows"),
         F.count_if("asks").alias("queries"),
-        F.max(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)).alias("longest"),
     )
     usual = lengths.orderBy(F.desc("rows"), "size").first()
     if usual is None:
         return good.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    good, longest = good.where(F.size("embedding") == usual["size"]), float(np.sqrt(usual["longest"]))
-    chosen = good.orderBy(F.xxhash64("vec_id", F.lit("pivot")), "vec_id").limit(PIVOTS).collect()
-    pivots = lifted(np.array([row.embedding for row in chosen]), longest)
-
+    good = good.where(F.size("embedding") == usual["size"])
     row_blocks, query_blocks = -(-usual["rows"] // ROWS_IN_BLOCK), max(1, -(-usual["queries"] // QUERIES_IN_BLOCK))
+
     def block(blocks: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
 
@@ -100,7 +80,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, most: int = 20) -> Dat
             if asks.all() or not asks.any():
                 continue
             numbers, ids = np.stack(tile["embedding"].to_numpy()), tile["vec_id"].to_numpy()
-            yield from search_block(numbers[~asks], ids[~asks], numbers[asks], ids[asks], pivots, longest, most)
+            yield from search_block(numbers[~asks], ids[~asks], numbers[asks], ids[asks], most)
 
     found = met.repartition("tile").sortWithinPartitions("tile").mapInPandas(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -47,6 +47,18 @@ def test_nearest_vectors_are_found(spark):
     assert search.nearest_vectors(spark.createDataFrame([], VECTORS), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_miss_none_in_a_full_block(spark):
+    rng = np.random.default_rng(1)
+    equal = rng.normal(size=(4090, 64))
+    equal /= np.linalg.norm(equal, axis=1)[:, None]
+    for rows in (equal, equal * (1 + 0.15 * rng.normal(size=(4090, 1)))):
+        table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+        found = search.nearest_vectors(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").toPandas()
+        scores = rows[::20] @ rows.T
+        scores[np.arange(205), np.arange(0, 4090, 20)] = -np.inf
+        assert found["vec_id"].tolist() == np.argsort(-scores, axis=1)[:, :20].ravel().tolist()
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(5, i) for i in range(6, 60)] + [(59, 3)]
