@@ -50,29 +50,28 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, most: int = 20) -> Dat
 
     Takes (vec_id, embedding) and returns ``query_id``, ``rank``, ``vec_id`` and
     ``score``.  Vectors that are null, zero or hold null or non-finite numbers
-    take no part, nor do those of another length than most.  Equal scores are
-    ranked by vec_id.
+    take no part.  Vectors of different lengths are not compared.  Equal scores
+    are ranked by vec_id.
     """
-    good = vectors.where(usable("embedding")).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks"))
-    lengths = good.groupBy(F.size("embedding").alias("size")).agg(
-        F.count("*").alias("rows"),
-        F.count_if("asks").alias("queries"),
+    good = vectors.where(usable("embedding")).select(
+        "vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks"), F.size("embedding").alias("size")
     )
-    usual = lengths.orderBy(F.desc("rows"), "size").first()
-    if usual is None:
-        return good.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    good = good.where(F.size("embedding") == usual["size"])
-    row_blocks, query_blocks = -(-usual["rows"] // ROWS_IN_BLOCK), max(1, -(-usual["queries"] // QUERIES_IN_BLOCK))
+    lengths = good.groupBy("size").agg(
+        F.ceil(F.count("*") / ROWS_IN_BLOCK).alias("row_blocks"),
+        F.greatest(F.ceil(F.count_if("asks") / QUERIES_IN_BLOCK), F.lit(1)).alias("query_blocks"),
+    )
+    # One row for each length, so no more than the longest vector has numbers.
+    good = good.join(F.broadcast(lengths), "size")
 
-    def block(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    def block(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(blocks))
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
 
-    stored = good.select("vec_id", "embedding", F.lit(False).alias("asks"), block(row_blocks).alias("r"), every(query_blocks).alias("q"))
-    asking = good.where("asks").select("vec_id", "embedding", "asks", every(row_blocks).alias("r"), block(query_blocks).alias("q"))
-    met = stored.union(asking).withColumn("tile", F.col("r") * query_blocks + F.col("q")).drop("r", "q")
+    stored = good.select("vec_id", "embedding", F.lit(False).alias("asks"), "size", block("row_blocks").alias("r"), every("query_blocks").alias("q"))
+    asking = good.where("asks").select("vec_id", "embedding", "asks", "size", every("row_blocks").alias("r"), block("query_blocks").alias("q"))
+    met = stored.union(asking).withColumn("tile", F.concat_ws(" ", "size", "r", "q")).drop("size", "r", "q")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for tile in tiles(batches):

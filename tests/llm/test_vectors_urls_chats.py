@@ -59,6 +59,12 @@ def test_nearest_vectors_miss_none_in_a_full_block(spark):
         assert found["vec_id"].tolist() == np.argsort(-scores, axis=1)[:, :20].ravel().tolist()
 
 
+def test_nearest_vectors_of_each_length(spark):
+    table = spark.createDataFrame([(i, [1.0 + i] * (2 if i < 6 else 3)) for i in range(10)], "vec_id long, embedding array<double>")
+    found = search.nearest_vectors(table, F.col("vec_id").isin(0, 6), most=2).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in found] == [(0, 1, 5, 12.0), (0, 2, 4, 10.0), (6, 1, 9, 210.0), (6, 2, 8, 189.0)]
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(5, i) for i in range(6, 60)] + [(59, 3)]
