@@ -16,7 +16,7 @@ from chirpflow.llm.language import UNKNOWN, fit_language_model, language_of
 from chirpflow.llm.mixing import drawn, mixing_rates
 from chirpflow.llm.queries import DOMAIN_WEIGHTS, labelled_domains
 from chirpflow.llm.shingles import similar_documents
-from chirpflow.llm.tables import read_table
+from chirpflow.llm.tables import read_table, staged
 from chirpflow.llm.toxicity import fit_toxicity_grammar, toxicity_of
 from chirpflow.session import run_folder
 
@@ -38,10 +38,16 @@ def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id go.
+    Rows are told apart by doc_id and text, so those that lack a doc_id or
+    share one are lost only to a near duplicate; a missing doc_id counts as largest.
     """
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    if not rows.groupBy("_row").count().where("count > 1").isEmpty():
+        rows = staged(rows.dropDuplicates(["doc_id", "text"]), "rows")
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from chirpflow.llm import bpe, language, mixing, shingles, token_files, toxicity
 
 ODD = [None, "", " ", "a", "  two  spaces ", "line\n\n  break\tand tab ", "it's 12½ 漢字 🎉<|endoftext|>", "word, " * 3000, "x" * 5000]
@@ -144,3 +145,13 @@ def test_hints_tell_only_where_they_stand_close_together():
     assert grammar.score(apart * 5) < 0.1 and grammar.score("") < 0.1 and grammar.score(None) < 0.1
     assert grammar.score(apart + " karin so karol. Und karul.") >= 0.7
     assert grammar.score(apart + " Ein grobnik.") >= 0.7
+
+
+def test_one_of_each_keeps_rows_without_an_id_of_their_own(spark):
+    # Made-up texts; the second and third are near copies of the first.
+    words = [f"word{i}" for i in range(60)]
+    near, other = " ".join(words), "quite another text about nothing much at all"
+    rows = [(1, near), (2, near + " end"), (None, near + " stop"), (2, other), (None, "only here and without any id"), (None, "only here and without any id"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, near), (2, other), (None, "only here and without any id"), (3, None)]))
