@@ -181,13 +181,19 @@ def catalog_weighted_draw(spark: SparkSession, root: str, n: int = 10_000, seed:
 
 
 def catalog_post_generation(
-    spark: SparkSession, root: str, n: int = 10_000, seed: int = 0, post_log: str | None = None
+    spark: SparkSession, root: str, n: int = 10_000, seed: int = 0, post_log: str | None = None, run: int | None = None
 ) -> DataFrame:
-    """Posts drawn from the session catalogs, also added to ``post_log`` (a fresh one if not given)."""
+    """Posts drawn from the session catalogs, also added to ``post_log`` (a fresh one if not given).
+
+    ``run`` numbers the additions to a given log; only a retry repeats a number,
+    and leaves an addition that is complete as it is.
+    """
+    if post_log is not None and run is None:
+        raise ValueError("adding to a given post_log needs the number of the run")
     posts = catalog.generate_catalog_posts(
         spark, tables.read_session_catalog(spark, root), tables.read_post_prefixes(spark, root), n, seed
     )
-    ingest.publish_post_events(posts, post_log or run_folder(spark, "post_log"), run=seed)
+    ingest.publish_post_events(posts, post_log or run_folder(spark, "post_log"), run=run or 0)
     return posts
 
 

@@ -74,3 +74,9 @@ def test_catalog_post_generation_and_merge(spark, dataset):
     live = batch.raw_post_events(spark, dataset).count()
     assert merged.count() == live + len(events)
     assert {r.source for r in merged.select("source").distinct().collect()} <= {"live", "catalog"}
+
+
+def test_each_run_of_generated_posts_is_added_once(spark, data_root, tmp_path):
+    source, log = f"{data_root}/sf0.001", str(tmp_path / "post_log")
+    added = [batch.catalog_post_generation(spark, source, n=n, post_log=log, run=run).count() for n, run in ((50, 0), (80, 1), (80, 1))]
+    assert spark.read.parquet(log).count() == added[0] + added[1]
