@@ -145,7 +145,7 @@ class PrefixEncoding:
 class BytePairEncoder:
     """Encodes texts piece by piece, as the split pattern cuts them."""
 
-    def __init__(self, ranks: dict[bytes, int], prefix_limit: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], prefix_limit: int = 200_000):
         self.merges = Merges(ranks)
         self.prefixes: dict[bytes, int] = {}
         self.prefix_limit = prefix_limit
@@ -170,6 +170,12 @@ def _encoder(path: str) -> BytePairEncoder:
     return BytePairEncoder(load_ranks(path))
 
 
+@cache
+def _tokens(path: str) -> list[bytes]:
+    """The bytes of each token: all that decoding needs."""
+    return [token for token, _ in sorted(load_ranks(path).items(), key=lambda entry: entry[1])]
+
+
 def encode_bpe(text: Column | str, ranks_path: str) -> Column:
     """Token ids of whole texts; null and empty texts give an empty list.
 
@@ -188,7 +194,7 @@ def decode_bpe(ids: Column | str, ranks_path: str) -> Column:
     """The bytes that token ids stand for; null gives null."""
 
     def decode(lists: pa.Array) -> pa.Array:
-        token = _encoder(ranks_path).merges.token.__getitem__
+        token = _tokens(ranks_path).__getitem__
         # One row at a time, as numbers take far more room in Python than in Arrow.
         return pa.array([b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in lists], pa.binary())
 

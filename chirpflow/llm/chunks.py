@@ -8,10 +8,14 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-# Byte-level vocabularies attach one space to the word after it, so a token
+# Vocabularies attach at most one space to the word after it, so a token
 # never spans the point before a space that precedes a visible character.
 _CUT = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" (?:\s|$)")
+#: Chunks with more characters than this are hardly ever met again.
+LONGEST_KEPT = 40
+#: What Python needs for an entry besides its characters and ids.
+_ENTRY_BYTES = 200
 
 
 def cut(text: str) -> list[str]:
@@ -23,13 +27,13 @@ def cut(text: str) -> list[str]:
 
 
 class ChunkIds:
-    """Ids of chunks as raw bytes, forgotten when there are more than ``limit``.
+    """Ids of chunks as raw bytes, forgotten when they take more than ``room`` bytes.
 
     ``encode`` takes chunks that are not known yet and returns the ids of each.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
-        self.encode, self.limit = encode, limit
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], room: int = 128 << 20):
+        self.encode, self.room, self.taken = encode, room, 0
         self.known: dict[str, bytes] = {}
         self.stops = dict(zip(".,", encode([".", ","])))
 
@@ -40,21 +44,33 @@ class ChunkIds:
             ids = list(map(self.known.get, chunks))
             if None in ids:
                 missing = [i for i, known in enumerate(ids) if known is None]
-                new = {chunks[i] for i in missing}
-                if len(self.known) + 2 * len(new) > self.limit:
-                    self.known.clear()
-                self._learn(new)
+                new = self._learn({chunks[i] for i in missing})
                 for i in missing:
-                    ids[i] = self.known[chunks[i]]
+                    ids[i] = new[chunks[i]]
             start = self.encode([first]) if first else []
             yield b"".join([*start, *ids])
 
-    def _learn(self, new: set[str]) -> None:
-        """Encode ``new`` chunks; a token never spans a letter and the full stop or comma after it."""
-        words = {chunk: chunk[:-1] for chunk in new if chunk[-1:] in self.stops and chunk[:-1].isalpha()}
-        fresh = list({words.get(chunk, chunk) for chunk in new}.difference(self.known))
-        self.known.update(zip(fresh, self.encode([" " + chunk for chunk in fresh])))
-        self.known.update([(chunk, self.known[word] + self.stops[chunk[-1]]) for chunk, word in words.items()])
+    def _learn(self, new: set[str]) -> dict[str, bytes]:
+        """The ids of ``new`` chunks; a token never spans a letter and the full stop or comma after it.
+
+        Only İ may do so, as its lower case is a letter and a sign.
+        """
+        words = {chunk: chunk[:-1] for chunk in new if chunk[-1:] in self.stops and chunk[:-1].isalpha() and "İ" not in chunk}
+        found = {word: self.known.get(word) for word in {words.get(chunk, chunk) for chunk in new}}
+        fresh = [word for word, ids in found.items() if ids is None]
+        found.update(zip(fresh, self.encode([" " + chunk for chunk in fresh])))
+        found.update([(chunk, found[word] + self.stops[chunk[-1]]) for chunk, word in words.items()])
+        self._keep({chunk: ids for chunk, ids in found.items() if len(chunk) <= LONGEST_KEPT})
+        return found
+
+    def _keep(self, found: dict[str, bytes]) -> None:
+        size = sum(map(len, found)) + sum(map(len, found.values())) + _ENTRY_BYTES * len(found)
+        if self.taken + size > self.room:
+            self.known.clear()
+            self.taken = 0
+        if size <= self.room:
+            self.known.update(found)
+            self.taken += size
 
 
 def id_lists(encoded: list[bytes], dtype: str) -> pa.ListArray:
