@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.llm.bpe import decode_bpe, encode_bpe
+from chirpflow.llm.clusters import cluster_vectors
 from chirpflow.llm.language import fit_language_model, language_of
+from chirpflow.llm.lexical import best_documents
 from chirpflow.llm.mixing import mixing_rates
 from chirpflow.llm.search import nearest_vectors
 from chirpflow.llm.shingles import similar_documents
@@ -20,6 +22,7 @@ from chirpflow.llm.token_files import index_token_files, with_start, write_token
 from chirpflow.llm.toxicity import fit_toxicity_grammar, toxicity_of
 from chirpflow.llm.urls import judge_urls
 from chirpflow.llm.vectors import near_duplicate_vectors
+from chirpflow.llm.word_bpe import decode_words, encode_words
 from chirpflow.session import run_folder
 
 
@@ -44,18 +47,29 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
-def document_token_digests(spark: SparkSession, root: str) -> DataFrame:
-    """Every document as token ids and decoded again, by size and digests."""
-    ranks = vocabulary("byte_bpe_50k.tiktoken")
-    ids = read_table(spark, root, "documents").select("doc_id", encode_bpe("text", ranks).alias("ids"))
-    return ids.select(
+def _digests(encoded: DataFrame, decoded: Column) -> DataFrame:
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_bpe("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
+def document_token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as token ids and decoded again, by size and digests."""
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    encoded = read_table(spark, root, "documents").select("doc_id", encode_bpe("text", ranks).alias("ids"))
+    return _digests(encoded, decode_bpe("ids", ranks))
+
+
+def document_word_token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as tokens of lower-case words and decoded again, by size and digests."""
+    words = vocabulary("word_bpe_49k.json")
+    encoded = read_table(spark, root, "documents").select("doc_id", encode_words("text", words).alias("ids"))
+    return _digests(encoded, decode_words("ids", words))
+
+
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     """All documents written as token files and read back, with the place of each."""
     path = run_folder(spark, "token-files")
@@ -79,6 +93,16 @@ def nearest_vector_search(spark: SparkSession, root: str) -> DataFrame:
     return nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, most=20)
 
 
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector with its cluster of eight, and how close the clusters are."""
+    return cluster_vectors(read_table(spark, root, "embeddings"), count=8, turns=10)
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), most=10)
+
+
 URL_RULES = [
     ("org", "/", "allow"),
     ("example.org", "/es/", "block"),
