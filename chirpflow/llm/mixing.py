@@ -8,6 +8,7 @@ of every domain come to its target in the least-squares sense.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -17,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chirpflow.llm.tables import sample_by_class, staged
+from chirpflow.llm.tables import staged
 
+#: How far domains may be from their targets, as a share of the mixture.
+NEAR = 1e-3
 _SPACE = [0x20, *range(0x09, 0x0E)]
 
 
@@ -41,28 +44,26 @@ class DomainModel:
         return raised / raised.sum(axis=1, keepdims=True)
 
 
-def fit_domain_model(labelled: DataFrame, domains: list[str], most_per_domain: int = 2000) -> DomainModel:
-    """Learn the chances of ``domains`` from ``labelled`` (doc_id, text, domain).
+def fit_domain_model(labelled: DataFrame, domains: list[str]) -> DomainModel:
+    """Learn the chances of ``domains`` from all of ``labelled`` (text, domain), a sample of bounded size.
 
-    About ``most_per_domain`` documents of each are used, weighted so that the
-    chances match how common the domains are in the whole labelled table.
+    If it has ``stands_for``, each text counts that often, so that the chances
+    match how common the domains are among all labelled documents.
     """
-    known = labelled.where(F.col("domain").isin(domains)).select("doc_id", "text", "domain")
-    common = dict(known.groupBy("domain").count().collect())
+    weight = F.col("stands_for") if "stands_for" in labelled.columns else F.lit(1.0)
+    known = labelled.where(F.col("domain").isin(domains)).select("text", "domain", weight.alias("weight"))
 
     def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"domain": batch["domain"], "profile": [byte_profile(text)[1] for text in batch["text"]]})
+            yield pd.DataFrame({"domain": batch["domain"], "weight": batch["weight"], "profile": [byte_profile(text)[1] for text in batch["text"]]})
 
-    sample = sample_by_class(known, "domain", "doc_id", most_per_domain).mapInPandas(profiles, "domain string, profile array<double>")
-    rows = sample.collect()
+    rows = known.mapInPandas(profiles, "domain string, weight double, profile array<double>").collect()
     model = DomainModel(domains, np.zeros((258, len(domains))))
     if not rows:
         return model
-    seen = pd.Series([row.domain for row in rows]).value_counts()
     inputs = np.array([row.profile for row in rows])
     truth = np.array([[float(row.domain == domain) for domain in domains] for row in rows])
-    weight = np.array([common[row.domain] / seen[row.domain] for row in rows])
+    weight = np.array([row.weight for row in rows])
     weight /= weight.sum()
     inputs_1 = np.column_stack([inputs, np.ones(len(inputs))])
     pace, held = 1.0 / np.square(inputs_1).sum(axis=1).max(), model.weights.copy()
@@ -88,7 +89,7 @@ def with_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
     return docs.withColumn("judged", judged).select(*docs.columns, "judged.tokens", "judged.chances")
 
 
-def fit_rates(docs: DataFrame, targets: list[float], steps: int = 30, near: float = 1e-3) -> tuple[Column, list[float]]:
+def fit_rates(docs: DataFrame, targets: list[float], steps: int = 30, near: float = NEAR) -> tuple[Column, list[float]]:
     """The rate of a document as an expression on ``chances``, and the expected tokens of each domain.
 
     ``docs`` has ``tokens`` and ``chances``; ``targets`` are tokens by domain.
@@ -117,18 +118,26 @@ def fit_rates(docs: DataFrame, targets: list[float], steps: int = 30, near: floa
 def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], size: float = 1.0) -> DataFrame:
     """``docs`` (doc_id, text and others) with ``tokens``, ``chances`` and the ``rate`` of each document.
 
-    ``labelled`` (doc_id, text, domain) teaches the domains; ``weights`` are
-    their shares of the mixture, which has ``size`` times the tokens of ``docs``.
-    A rate of 2.5 means that a document is wanted two or three times.  Empty
-    documents have no tokens and get a rate like any other.
+    ``labelled`` (text, domain, and stands_for if it is a sample) teaches the
+    domains; ``weights`` are their shares of the mixture, which has ``size``
+    times the tokens of ``docs``.  A rate of 2.5 means that a document is wanted
+    two or three times.  Empty documents have no tokens and get a rate like any
+    other.  ``missed`` is how far the expected tokens of a domain are from their
+    target at most, as a share of the mixture; a warning tells if that is much.
+    Columns of ``docs`` with these names are replaced.
     """
     domains, total = sorted(weights), sum(weights.values())
-    fresh = [name for name in docs.columns if name not in ("tokens", "chances", "rate", "judged")]
+    fresh = [name for name in docs.columns if name not in ("tokens", "chances", "rate", "missed", "judged")]
     judged = with_domains(docs.select(*fresh), fit_domain_model(labelled, domains))
-    judged = staged(judged, "domains")
-    tokens = judged.agg(F.sum("tokens")).first()[0] or 0
-    rate, _ = fit_rates(judged, [size * tokens * weights[domain] / total for domain in domains])
-    return judged.withColumn("rate", rate)
+    # Only numbers are stored for the steps; the texts are read again in the end.
+    numbers = staged(judged.select("tokens", "chances"), "domains")
+    tokens = size * (numbers.agg(F.sum("tokens")).first()[0] or 0)
+    targets = [tokens * weights[domain] / total for domain in domains]
+    rate, reached = fit_rates(numbers, targets)
+    missed = max(abs(a - b) for a, b in zip(reached, targets)) / max(1.0, tokens)
+    if missed > NEAR:
+        warnings.warn(f"the mixture misses a target by {missed:.1%} of its tokens", stacklevel=2)
+    return judged.withColumn("rate", rate).withColumn("missed", F.lit(missed))
 
 
 def drawn(rated: DataFrame) -> DataFrame:

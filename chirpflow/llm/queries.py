@@ -17,7 +17,7 @@ from chirpflow.llm.lexical import best_documents
 from chirpflow.llm.mixing import mixing_rates
 from chirpflow.llm.search import nearest_vectors
 from chirpflow.llm.shingles import similar_documents
-from chirpflow.llm.tables import in_test_fold, read_table, staged
+from chirpflow.llm.tables import in_test_fold, labelled_texts, read_table, staged
 from chirpflow.llm.token_files import index_token_files, with_start, write_token_files
 from chirpflow.llm.toxicity import fit_toxicity_grammar, toxicity_of
 from chirpflow.llm.urls import judge_urls
@@ -38,11 +38,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
+def toxic_texts(docs: DataFrame, labels: DataFrame, most_per_class: int = 3000) -> DataFrame:
+    """A sample of documents that ``labels`` call toxic, and of others."""
+    return labelled_texts(docs, labels, "toxic", [0, 1], most_per_class)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is toxic, learned from the labels of two thirds of them."""
     docs = read_table(spark, root, "documents")
-    labels = read_table(spark, root, "labels").where(~in_test_fold()).select("doc_id", "toxic")
-    grammar = fit_toxicity_grammar(docs.select("doc_id", "text").join(labels, "doc_id"))
+    grammar = fit_toxicity_grammar(toxic_texts(docs, read_table(spark, root, "labels").where(~in_test_fold())))
     scored = docs.select("doc_id", in_test_fold().alias("held_out"), toxicity_of("text", grammar).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
@@ -119,17 +123,17 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 #: Shares of a mixture by the quality that labels give its documents.
-DOMAIN_WEIGHTS = {"good": 0.9, "plain": 0.1}
+DOMAIN_WEIGHTS = {"good": 0.97, "plain": 0.03}
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled documents with the domain that their labels put them in."""
+def domain_texts(docs: DataFrame, labels: DataFrame, most_per_domain: int = 2000) -> DataFrame:
+    """A sample of documents with the domain that their labels put them in."""
     domain = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "plain")
-    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id")
+    return labelled_texts(docs, labels.withColumn("domain", domain), "domain", ["good", "plain"], most_per_domain)
 
 
 def document_mixing_rates(spark: SparkSession, root: str) -> DataFrame:
-    """How often to take every document for a mixture of mostly good ones."""
+    """How often to take every document for a mixture that has fewer plain ones."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    rated = mixing_rates(docs, labelled_domains(docs, read_table(spark, root, "labels")), DOMAIN_WEIGHTS)
-    return rated.select("doc_id", "tokens", "chances", "rate")
+    rated = mixing_rates(docs, domain_texts(docs, read_table(spark, root, "labels")), DOMAIN_WEIGHTS)
+    return rated.select("doc_id", "tokens", "chances", "rate", "missed")

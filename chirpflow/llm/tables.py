@@ -37,3 +37,16 @@ def sample_by_class(rows: DataFrame, label: str, key: str, most: int) -> DataFra
     counts = rows.groupBy(label).agg((F.lit(float(most)) / F.count("*")).alias("_share"))
     place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     return rows.join(F.broadcast(counts), label).where(place < F.col("_share")).drop("_share")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, values: list, most: int) -> DataFrame:
+    """doc_id, text and label of about ``most`` documents for each of ``values``.
+
+    They are chosen from ``labels`` alone, so that of all texts only theirs are
+    moved.  ``stands_for`` is the number of labelled documents behind each.
+    """
+    known = labels.where(F.col(label).isin(values)).select("doc_id", label)
+    counts = known.groupBy(label).agg(F.greatest(F.lit(1.0), F.count("*") / F.lit(float(most))).alias("stands_for"))
+    # At most about len(values) * most small rows.
+    chosen = sample_by_class(known, label, "doc_id", most).join(F.broadcast(counts), label)
+    return staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chirpflow.llm.tables import sample_by_class, staged
+from chirpflow.llm.tables import staged
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORTING, HINT, END = 0, 1, 2, 3, 4, 5, 6, 8
 
@@ -195,14 +195,12 @@ def learn_insults(texts: DataFrame, purity: float = 0.9, hinting: float = 0.4, m
     return frozenset(row.term for row in found if row.pure), frozenset(row.term for row in found if not row.pure)
 
 
-def fit_toxicity_grammar(labelled: DataFrame, most_per_class: int = 3000) -> ToxicityGrammar:
-    """Learn from ``labelled`` (doc_id, text, toxic 0 or 1).
+def fit_toxicity_grammar(labelled: DataFrame) -> ToxicityGrammar:
+    """Learn from all of ``labelled`` (text, toxic 0 or 1), a stored sample of bounded size.
 
-    About ``most_per_class`` texts of each class are used.  Without labelled
-    texts only the built-in threats and prior chances remain.
+    Without labelled texts only the built-in threats and prior chances remain.
     """
-    rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "text", "toxic")
-    sample = sample_by_class(rows, "toxic", "doc_id", most_per_class)
+    sample = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("text", "toxic")
     grammar = ToxicityGrammar(*learn_insults(sample))
 
     def kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chirpflow.llm.bpe import decode_bpe, encode_bpe
 from chirpflow.llm.language import UNKNOWN, fit_language_model, language_of
 from chirpflow.llm.mixing import drawn, mixing_rates
-from chirpflow.llm.queries import DOMAIN_WEIGHTS, labelled_domains
+from chirpflow.llm.queries import DOMAIN_WEIGHTS, domain_texts, toxic_texts
 from chirpflow.llm.shingles import similar_documents
 from chirpflow.llm.tables import read_table, staged
 from chirpflow.llm.toxicity import fit_toxicity_grammar, toxicity_of
@@ -30,8 +30,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose chance of being toxic is below 0.7."""
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    grammar = fit_toxicity_grammar(docs.select("doc_id", "text").join(labels, "doc_id"))
+    grammar = fit_toxicity_grammar(toxic_texts(docs, read_table(spark, root, "labels")))
     return docs.where(toxicity_of("text", grammar) < 0.7)
 
 
@@ -52,7 +51,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents drawn for the target weights; good ones are kept and may come more than once."""
-    labelled = labelled_domains(docs, read_table(spark, root, "labels"))
+    labelled = domain_texts(docs, read_table(spark, root, "labels"))
     return drawn(mixing_rates(docs, labelled, DOMAIN_WEIGHTS, size=1.25)).select(docs.columns)
 
 

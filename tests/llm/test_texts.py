@@ -135,10 +135,19 @@ def test_rates_meet_the_targets(spark):
     rated = mixing.mixing_rates(docs.select("doc_id", "text"), docs, {"common": 1, "rare": 1})
     total = rated.selectExpr("sum(tokens) t", "sum(tokens * rate * chances[0]) a", "sum(tokens * rate * chances[1]) b", "min(rate) least").first()
     assert abs(total.a - total.t / 2) < 0.01 * total.t and abs(total.b - total.t / 2) < 0.01 * total.t and total.least >= 0
-    assert 150 < mixing.drawn(rated).count() < 250
+    assert rated.first().missed < mixing.NEAR and 150 < mixing.drawn(rated).count() < 250
+    by_label = dict(rated.join(docs.select("doc_id", "domain"), "doc_id").groupBy("domain").agg({"rate": "sum"}).collect())
+    assert abs(by_label["common"] - by_label["rare"]) < 20  # 150 and 50 documents of the same length
     assert mixing.mixing_rates(docs.select("doc_id", "text").limit(0), docs.limit(0), {"common": 1}).count() == 0
 
 
+def test_targets_that_no_rates_meet_are_reported(spark):
+    docs = spark.createDataFrame([(i, "abc cab", "only") for i in range(20)], "doc_id long, text string, domain string")
+    with pytest.warns(UserWarning, match="misses a target"):
+        rated = mixing.mixing_rates(docs, docs, {"only": 1, "unknown": 3})
+    assert rated.first().missed > 0.1
+
+
 def test_hints_tell_only_where_they_stand_close_together():
     grammar = toxicity.ToxicityGrammar(frozenset({"grobnik"}), frozenset({"kar*"}))  # made-up words
     apart = " ".join(["karel", *["und"] * 300]) + "."
