@@ -25,23 +25,37 @@ _KNOWN = "array(" + ", ".join(f"'{name}'" for name in EVENT_FIELDS) + ")"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+#: Objects and arrays are looked into this deep for the end of a field's value.
+_DEPTH = 12
 
-def is_one_value(text: Column) -> Column:
-    """Whether ``text`` is one JSON value with nothing after it.
 
-    JSON readers stop at the end of the first value.  In an array with a number
-    behind it, whatever follows that value breaks the array or makes it longer.
-    """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+def _nested(depth: int) -> str:
+    """Pattern for a JSON object or array with others up to ``depth`` inside."""
+    inner = f"|{_nested(depth - 1)}" if depth else ""
+    return rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}{inner})*+[\]}}]'
 
 
 def as_written(text: Column, field: str, parsed: Column) -> Column:
-    """A top-level field's text, with decimal numbers as they stand in the JSON ``text``.
+    """A top-level field's text, with numbers as they stand in the JSON ``text``.
+
+    Parsing turns 1.50 into 1.5, 1e3 into 1000.0 and -0 into 0; only then is
+    the number looked up in the text.
+    """
+    before = rf'(?:[^\[\]{{}}"]++|(?!"{field}"\s*:){_STRING}|{_nested(_DEPTH)})*+'
+    token = F.regexp_extract(text, rf'(?s)^\s*\{{{before}"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    changed = parsed.rlike(r"^-?([0-9]+\.|0$|Infinity)")
+    return F.when(changed & (token != ""), token).otherwise(parsed)
+
+
+def _only_value(text: Column, kind: str, options: dict[str, str]) -> Column:
+    """``text`` parsed as one value of ``kind`` with nothing after it, else null.
 
-    Parsing turns 1.50 into 1.5 and 1e3 into 1000.0.
+    JSON readers stop at the end of the first value.  In an array with an empty
+    object behind it, whatever follows that value breaks the array or makes it longer.
     """
-    token = F.regexp_extract(text, rf'"{field}"\s*:\s*(-?[0-9]+[.eE][0-9.eE+-]*)', 1)
-    return F.when(parsed.rlike(r"^-?[0-9]+\.") & (token != ""), token).otherwise(parsed)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{kind}>", options)
+    return F.when(F.size(values) == 2, values[0])
 
 
 def json_object(value: Column) -> Column:
@@ -50,9 +64,9 @@ def json_object(value: Column) -> Column:
     Binary values must be valid UTF-8; anything that is not one JSON object
     (arrays, scalars, truncated text, ``*``) gives null.
     """
-    text = value.cast("string")
-    parsed = F.try_parse_json(text).try_cast("map<string,variant>")
-    return F.when(F.is_valid_utf8(value) & is_one_value(text), parsed)
+    text = F.concat(F.lit("["), value.cast("string"), F.lit(",{}]"))
+    values = F.try_parse_json(text).try_cast("array<variant>")
+    return F.when(F.is_valid_utf8(value) & (F.size(values) == 2), values[0].try_cast("map<string,variant>"))
 
 
 def json_fields(value: Column) -> Column:
@@ -62,8 +76,7 @@ def json_fields(value: Column) -> Column:
     as written, nested objects and arrays as their JSON text.  Null when the
     value is not UTF-8 text holding a JSON object.
     """
-    text = value.cast("string")
-    return F.when(F.is_valid_utf8(value) & is_one_value(text), F.from_json(text, "map<string,string>", _STRICT))
+    return F.when(F.is_valid_utf8(value), _only_value(value.cast("string"), "map<string,string>", _STRICT))
 
 
 def parse_once(df: DataFrame, column: str) -> DataFrame:

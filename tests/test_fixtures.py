@@ -138,7 +138,7 @@ def test_late_like_dropped_by_watermark(spark):
     import pyarrow.parquet as pq
 
     from chirpflow.streaming import jobs
-    from chirpflow.streaming.io import dropped_by_watermark, run_to_end
+    from chirpflow.streaming.io import late_rows, run_to_end
 
     base = [(1, "A"), (2, "B"), (5, "A"), (9, "A"), (12, "B"), (15, "C"), (19.999, "D"), (20, "A"), (25, "A"), (30, "E")]
     batches = [base, [(300, "Z")], [(301, "Z")], [(3, "A")]]
@@ -158,12 +158,16 @@ def test_late_like_dropped_by_watermark(spark):
             ("rec_offset", pa.int64()), ("rec_ts", pa.timestamp("us", tz="UTC"))]))
         pq.write_table(table, os.path.join(land, f"part-{i}.parquet"))
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    query = run_to_end(jobs.start_window_counts(spark, land, out, ckpt, late_after="1 minute", files_per_batch=1))
+    run_to_end(jobs.start_window_counts(spark, land, out, ckpt, late_after="1 minute", files_per_batch=1))
     counts = {(r.tweet_id, int((r.window_start - T0.replace(tzinfo=None)).total_seconds()) if r.window_start.tzinfo is None
                else int((r.window_start - T0).total_seconds())): r.like_count
               for r in jobs.window_counts_view(spark, out).collect()}
     assert counts[("A", 0)] == 3 and counts[("A", 20)] == 2 and counts[("Z", 300)] == 2
-    assert dropped_by_watermark(query) >= 1
+    assert late_rows(spark, f"{out}/late") == 1
+    late = recs[0] | {"rec_offset": offset, "rec_ts": T0}
+    pq.write_table(pa.Table.from_pylist([late, late | {"rec_offset": offset + 1}], schema=table.schema), os.path.join(land, "part-9.parquet"))
+    run_to_end(jobs.start_window_counts(spark, land, out, ckpt, late_after="1 minute", files_per_batch=1))
+    assert late_rows(spark, f"{out}/late") == 3
 
 
 def test_heavy_hitter_summary_prunes_within_bounds(spark):
