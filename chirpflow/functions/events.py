@@ -45,7 +45,8 @@ def as_written(text: Column, field: str, parsed: Column) -> Column:
     before = rf'(?:[^\[\]{{}}"]++|(?!"{field}"\s*:){_STRING}|{_nested(_DEPTH)})*+'
     token = F.regexp_extract(text, rf'(?s)^\s*\{{{before}"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     changed = parsed.rlike(r"^-?([0-9]+\.|0$|Infinity)")
-    return F.when(changed & (token != ""), token).otherwise(parsed)
+    # Nested, so that the text is searched for changed numbers only.
+    return F.when(changed, F.when(token != "", token).otherwise(parsed)).otherwise(parsed)
 
 
 def _only_value(text: Column, kind: str, options: dict[str, str]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions.codecs import long_to_bytes
-from chirpflow.functions.events import VALID, event_json, json_fields
+from chirpflow.functions.events import VALID, event_json
 from chirpflow.operators import analytics, catalog, clicks, dashboard, decode, ingest, posts, ranking, windows
 from chirpflow.operators.board_history import leaderboard_history
 from chirpflow.operators.lateness import late_records
@@ -60,25 +60,16 @@ def like_clicks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_key_sample(spark: SparkSession, root: str) -> DataFrame:
-    """Tweet ids of a 2% sample of like requests, to find popular tweets cheaply."""
+    """Keys and times of a 2% sample of like requests, to balance work cheaply."""
     return clicks.sample_click_keys(tables.read_like_requests(spark, root))
 
 
-def post_key_sample(spark: SparkSession, root: str) -> DataFrame:
-    """Post-log keys read cheaply (one JSON field, no validation), to place version buckets."""
-    log = _tweet_log(spark, root)
-    return log.select(
-        json_fields(F.col("rec_value")).getItem("tweetId").alias("tweet_id"), "rec_ts", "rec_partition", "rec_offset"
-    )
-
-
 def resolved_clicks(spark: SparkSession, root: str, post_columns: list[str] | None = None) -> DataFrame:
     return clicks.resolve_likes(
         like_clicks(spark, root),
         valid_posts(spark, root),
         post_columns,
         key_sample=click_key_sample(spark, root),
-        version_sample=post_key_sample(spark, root),
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from chirpflow.session import shuffle_partitions
 
 
-def _bucket_of(key: Column, bounds: list[Column]) -> Column:
+def bucket_of(key: Column, bounds: list[Column]) -> Column:
     """Number of boundaries <= key, found by a balanced CASE tree.
 
     ``key`` and the boundaries are structs of the order columns, compared
@@ -93,7 +93,7 @@ def number_in_order(
     source = df if keys_from is None else keys_from
     sampled = source if sample_from is None else sample_from.select(*order).na.drop()
     bounds = bucket_bounds(sampled, order, n)
-    bucket = _bucket_of(F.struct(*[F.col(c) for c in order]), bounds)
+    bucket = bucket_of(F.struct(*[F.col(c) for c in order]), bounds)
     bucketed = df.withColumn("_bucket", bucket)
     # Hash-partitioning on the bucket serves the de-duplication, the bucket
     # sizes and the numbering window without further shuffles.
