@@ -145,7 +145,7 @@ class PrefixEncoding:
 class BytePairEncoder:
     """Encodes texts piece by piece, as the split pattern cuts them."""
 
-    def __init__(self, ranks: dict[bytes, int], prefix_limit: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], prefix_limit: int = 500_000):
         self.merges = Merges(ranks)
         self.prefixes: dict[bytes, int] = {}
         self.prefix_limit = prefix_limit
@@ -176,26 +176,39 @@ def _tokens(path: str) -> list[bytes]:
     return [token for token, _ in sorted(load_ranks(path).items(), key=lambda entry: entry[1])]
 
 
+def _encode(texts: pa.Array, ranks_path: str) -> pa.Array:
+    encoder = _encoder(ranks_path)
+    return id_lists(list(encoder.known.of_texts(texts.to_pylist())), encoder.dtype)
+
+
+def _decode(lists: pa.Array, ranks_path: str) -> pa.Array:
+    token = _tokens(ranks_path).__getitem__
+    # One row at a time, as numbers take far more room in Python than in Arrow.
+    return pa.array([b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in lists], pa.binary())
+
+
 def encode_bpe(text: Column | str, ranks_path: str) -> Column:
     """Token ids of whole texts; null and empty texts give an empty list.
 
     ``ranks_path`` names the vocabulary on every worker.
     """
-
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks_path)
-        return id_lists(list(encoder.known.of_texts(texts.to_pylist())), encoder.dtype)
-
     # Marked as nondeterministic, so that the optimizer never runs it twice for two uses.
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(lambda texts: _encode(texts, ranks_path), "array<int>").asNondeterministic()(text)
 
 
 def decode_bpe(ids: Column | str, ranks_path: str) -> Column:
     """The bytes that token ids stand for; null gives null."""
+    return F.arrow_udf(lambda lists: _decode(lists, ranks_path), "binary")(ids)
+
+
+def encode_and_decode_bpe(text: Column | str, ranks_path: str) -> Column:
+    """``ids`` as from :func:`encode_bpe`, and the bytes that they are ``decoded`` to.
+
+    Both are done by one worker process, which takes half the memory of two.
+    """
 
-    def decode(lists: pa.Array) -> pa.Array:
-        token = _tokens(ranks_path).__getitem__
-        # One row at a time, as numbers take far more room in Python than in Arrow.
-        return pa.array([b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in lists], pa.binary())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, ranks_path)
+        return pa.StructArray.from_arrays([ids, _decode(ids, ranks_path)], names=["ids", "decoded"])
 
-    return F.arrow_udf(decode, "binary")(ids)
+    return F.arrow_udf(both, "ids array<int>, decoded binary").asNondeterministic()(text)

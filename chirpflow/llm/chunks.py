@@ -32,7 +32,7 @@ class ChunkIds:
     ``encode`` takes chunks that are not known yet and returns the ids of each.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], room: int = 128 << 20):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], room: int = 220 << 20):
         self.encode, self.room, self.taken = encode, room, 0
         self.known: dict[str, bytes] = {}
         self.stops = dict(zip(".,", encode([".", ","])))

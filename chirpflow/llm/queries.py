@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm.bpe import decode_bpe, encode_bpe
+from chirpflow.llm.bpe import encode_and_decode_bpe
 from chirpflow.llm.clusters import cluster_vectors
 from chirpflow.llm.language import fit_language_model, language_of
 from chirpflow.llm.lexical import best_documents
@@ -22,7 +22,7 @@ from chirpflow.llm.token_files import index_token_files, with_start, write_token
 from chirpflow.llm.toxicity import fit_toxicity_grammar, toxicity_of
 from chirpflow.llm.urls import judge_urls
 from chirpflow.llm.vectors import near_duplicate_vectors
-from chirpflow.llm.word_bpe import decode_words, encode_words
+from chirpflow.llm.word_bpe import encode_and_decode_words
 from chirpflow.session import run_folder
 
 
@@ -51,27 +51,23 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
-def _digests(encoded: DataFrame, decoded: Column) -> DataFrame:
-    return encoded.select(
+def _digests(docs: DataFrame, coded: Column) -> DataFrame:
+    return docs.select("doc_id", coded.alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
 def document_token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document as token ids and decoded again, by size and digests."""
-    ranks = vocabulary("byte_bpe_50k.tiktoken")
-    encoded = read_table(spark, root, "documents").select("doc_id", encode_bpe("text", ranks).alias("ids"))
-    return _digests(encoded, decode_bpe("ids", ranks))
+    return _digests(read_table(spark, root, "documents"), encode_and_decode_bpe("text", vocabulary("byte_bpe_50k.tiktoken")))
 
 
 def document_word_token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document as tokens of lower-case words and decoded again, by size and digests."""
-    words = vocabulary("word_bpe_49k.json")
-    encoded = read_table(spark, root, "documents").select("doc_id", encode_words("text", words).alias("ids"))
-    return _digests(encoded, decode_words("ids", words))
+    return _digests(read_table(spark, root, "documents"), encode_and_decode_words("text", vocabulary("word_bpe_49k.json")))
 
 
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:

@@ -201,26 +201,36 @@ def _token_texts(path: str) -> TokenTexts:
     return TokenTexts(path)
 
 
+def _encode(texts: pa.Array, path: str) -> pa.Array:
+    encoder = _encoder(path)
+    return id_lists(list(encoder.known.of_texts(texts.to_pylist())), encoder.dtype)
+
+
+def _decode(lists: pa.Array, path: str) -> pa.Array:
+    texts = _token_texts(path)
+    return pa.array([texts.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in lists], pa.string())
+
+
 def encode_words(text: Column | str, path: str) -> Column:
     """Token ids of whole texts; null and empty texts give an empty list.
 
     ``path`` names the vocabulary on every worker.  Special tokens written in a
     text become their own ids.
     """
-
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(path)
-        return id_lists(list(encoder.known.of_texts(texts.to_pylist())), encoder.dtype)
-
     # Marked as nondeterministic, so that the optimizer never runs it twice for two uses.
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(lambda texts: _encode(texts, path), "array<int>").asNondeterministic()(text)
 
 
 def decode_words(ids: Column | str, path: str) -> Column:
     """The tokens as written in the vocabulary, joined by spaces; null gives null."""
+    return F.arrow_udf(lambda lists: _decode(lists, path), "string")(ids)
+
+
+def encode_and_decode_words(text: Column | str, path: str) -> Column:
+    """``ids`` as from :func:`encode_words`, and the text that they are ``decoded`` to, by one worker process."""
 
-    def decode(lists: pa.Array) -> pa.Array:
-        texts = _token_texts(path)
-        return pa.array([texts.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in lists], pa.string())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, path)
+        return pa.StructArray.from_arrays([ids, _decode(ids, path)], names=["ids", "decoded"])
 
-    return F.arrow_udf(decode, "string")(ids)
+    return F.arrow_udf(both, "ids array<int>, decoded string").asNondeterministic()(text)

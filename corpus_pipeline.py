@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm.bpe import decode_bpe, encode_bpe
+from chirpflow.llm.bpe import encode_and_decode_bpe
 from chirpflow.llm.language import UNKNOWN, fit_language_model, language_of
 from chirpflow.llm.mixing import drawn, mixing_rates
 from chirpflow.llm.queries import DOMAIN_WEIGHTS, domain_texts, toxic_texts
@@ -58,9 +58,9 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The token ids of each document, and whether they decode to its text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    ids = docs.withColumn("ids", encode_bpe("text", ranks))
-    intact = decode_bpe("ids", ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), intact.alias("intact"), "ids")
+    coded = docs.select("doc_id", "lang", "source", "text", encode_and_decode_bpe("text", ranks).alias("coded"))
+    intact = F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select("doc_id", "lang", "source", F.size("coded.ids").alias("n_tokens"), intact.alias("intact"), "coded.ids")
 
 
 STAGES = [
