@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.codecs import long_to_bytes
 from chirpflow.functions.events import VALID, event_json
-from chirpflow.operators import analytics, catalog, clicks, dashboard, decode, ingest, posts, ranking, windows
+from chirpflow.operators import analytics, catalog, clicks, dashboard, decode, ingest, posts, ranking, reach, windows
 from chirpflow.operators.board_history import leaderboard_history
 from chirpflow.operators.lateness import late_records
 from chirpflow.schemas import BOARDS_TOPIC, COUNTS_TOPIC, LIKE_EVENT_TYPE
@@ -417,6 +417,26 @@ def late_record_report(spark: SparkSession, root: str, delay: str = "1 minute")
     return late_records(_like_log(spark, root), delay)
 
 
+def conference_hourly_peaks(spark: SparkSession, root: str) -> DataFrame:
+    return reach.hourly_peaks(windows.window_like_count(numbered_likes(spark, root)))
+
+
+def viewer_like_totals(spark: SparkSession, root: str) -> DataFrame:
+    return reach.viewer_like_totals(like_clicks(spark, root), tables.read_request_viewers(spark, root))
+
+
+def session_like_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return reach.session_like_ranking(tables.read_session_catalog(spark, root), valid_likes(spark, root, KEY_FIELDS))
+
+
+def tweet_reach_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return reach.tweet_reach_ranking(resolved_clicks(spark, root, ["conference"]), tables.read_request_viewers(spark, root))
+
+
+def liked_post_age(spark: SparkSession, root: str) -> DataFrame:
+    return reach.liked_post_age(resolved_clicks(spark, root, ["conference", "rec_ts"]))
+
+
 # ---------------------------------------------------------------- dashboard
 
 

@@ -30,6 +30,11 @@ def read_like_requests(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.LIKE_REQUEST).parquet(table_path(root, "like_requests"))
 
 
+def read_request_viewers(spark: SparkSession, root: str) -> DataFrame:
+    """Which viewer sent each web request."""
+    return spark.read.schema("request_id long, viewer_id long").parquet(table_path(root, "request_viewers"))
+
+
 def read_session_catalog(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.CATALOG_ROW).parquet(table_path(root, "session_catalog"))
 
