@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chirpflow.operators.clicks import with_click_tweet_id
 from chirpflow.plans.sequence import rank_within_groups
+from chirpflow.schemas import LIKE_REQUEST_MARKER
 
 
 def with_viewers(likes: DataFrame, viewers: DataFrame) -> DataFrame:
@@ -71,3 +73,28 @@ def liked_post_age(likes: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -
     return kept.groupBy("conference", "likes").agg(
         *[(F.max(F.when(F.col("rank") == rank, F.col("age"))) / 1_000_000).alias(f"p{p}_seconds") for p, rank in at.items()]
     )
+
+
+def viewer_visits(requests: DataFrame, viewers: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each known viewer's requests split into visits: a pause longer than ``gap_seconds`` ends one.
+
+    Requests within one span of that length always belong together, so they are
+    summed up first.  What is then put in order per viewer grows with the time
+    covered, not with the number of requests.
+    """
+    # Only messages that may be likes are parsed.
+    message = F.when(F.col("message").contains(LIKE_REQUEST_MARKER), F.col("message"))
+    marked = with_click_tweet_id(requests.withColumn("message", message))
+    once = marked.select("request_id", "received_at", F.col("tweet_id").isNotNull().cast("long").alias("like")).distinct()
+    known = with_viewers(once, viewers).where(F.col("viewer_id").isNotNull())
+    gap = gap_seconds * 1_000_000
+    span = F.floor(F.unix_micros("received_at") / gap).alias("span")
+    spans = known.groupBy("viewer_id", span).agg(
+        F.min("received_at").alias("start"), F.max("received_at").alias("end"), F.count("*").alias("requests"), F.sum("like").alias("likes")
+    )
+    in_order = Window.partitionBy("viewer_id").orderBy("span")
+    pause = F.unix_micros("start") - F.unix_micros(F.lag("end").over(in_order))
+    visits = spans.withColumn("opens", (pause > gap).cast("int")).withColumn("visit", F.sum("opens").over(in_order))
+    return visits.groupBy("viewer_id", F.coalesce("visit", F.lit(0)).alias("visit")).agg(
+        F.min("start").alias("visit_start"), F.max("end").alias("visit_end"), F.sum("requests").alias("requests"), F.sum("likes").alias("likes")
+    ).drop("visit")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.codecs import long_to_bytes
 from chirpflow.functions.events import VALID, event_json
-from chirpflow.operators import analytics, catalog, clicks, dashboard, decode, ingest, posts, ranking, reach, windows
+from chirpflow.operators import analytics, catalog, clicks, dashboard, decode, ingest, posts, ranking, reach, reposts, trends, windows
 from chirpflow.operators.board_history import leaderboard_history
 from chirpflow.operators.lateness import late_records
 from chirpflow.schemas import BOARDS_TOPIC, COUNTS_TOPIC, LIKE_EVENT_TYPE
@@ -256,13 +256,17 @@ def like_event_encode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def like_notice_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Write a notice of every resolved click to a feed, and return the notices in it."""
     resolved = resolved_clicks(spark, root, _EVENT_COLUMNS)
-    return resolved.select(
+    notices = resolved.select(
         "request_id",
         F.col("received_at").alias("ts"),
         F.lit(dashboard.NOTICE_EVENT).alias("event_type"),
         _matched_event_json(F.col("event_type")).alias("liked_tweet"),
     )
+    path = run_folder(spark, "notice-feed")
+    dashboard.write_feed(notices, path)
+    return spark.read.schema(notices.schema).parquet(path).select(notices.columns)
 
 
 def top_liked_authors(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
@@ -437,9 +441,31 @@ def liked_post_age(spark: SparkSession, root: str) -> DataFrame:
     return reach.liked_post_age(resolved_clicks(spark, root, ["conference", "rec_ts"]))
 
 
+def viewer_visits(spark: SparkSession, root: str) -> DataFrame:
+    return reach.viewer_visits(tables.read_like_requests(spark, root), tables.read_request_viewers(spark, root))
+
+
+def repost_chain_depth(spark: SparkSession, root: str) -> DataFrame:
+    return reposts.repost_chain_depth(tables.read_raw_posts(spark, root))
+
+
+def trending_terms(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return trends.trending_terms(valid_posts(spark, root), n)
+
+
 # ---------------------------------------------------------------- dashboard
 
 
+def dashboard_message_relay(spark: SparkSession, root: str) -> DataFrame:
+    """Write every log record's message to a feed, and return the parts of the messages in it."""
+    posts_all = decode.valid_posts(_tweet_log(spark, root), require_tweet_id=False)
+    boards = dashboard.board_messages(leaderboard_decode(spark, root), valid_posts(spark, root))
+    messages = dashboard.relayed_messages(posts_all, count_record_decode(spark, root), boards)
+    path = run_folder(spark, "message-feed")
+    dashboard.write_feed(messages, path)
+    return spark.read.schema(messages.schema).parquet(path).select([c for c in messages.columns if c != "payload"])
+
+
 def dashboard_feed(spark: SparkSession, root: str) -> DataFrame:
     """Write the feed, each event type apart, and return its rows without their messages."""
     posts_all = decode.valid_posts(_tweet_log(spark, root), require_tweet_id=False)
