@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.codecs import long_to_bytes
 from chirpflow.functions.events import VALID, event_json
-from chirpflow.operators import analytics, catalog, clicks, dashboard, decode, ingest, posts, ranking, reach, reposts, trends, windows
+from chirpflow.operators import analytics, catalog, clicks, dashboard, decode, ingest, posts, ranking, reach, reposts, suggestions, trends, windows
 from chirpflow.operators.board_history import leaderboard_history
 from chirpflow.operators.lateness import late_records
 from chirpflow.schemas import BOARDS_TOPIC, COUNTS_TOPIC, LIKE_EVENT_TYPE
@@ -445,6 +445,10 @@ def viewer_visits(spark: SparkSession, root: str) -> DataFrame:
     return reach.viewer_visits(tables.read_like_requests(spark, root), tables.read_request_viewers(spark, root))
 
 
+def co_liked_posts(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    return suggestions.co_liked_posts(resolved_clicks(spark, root, ["conference"]), tables.read_request_viewers(spark, root), n)
+
+
 def repost_chain_depth(spark: SparkSession, root: str) -> DataFrame:
     return reposts.repost_chain_depth(tables.read_raw_posts(spark, root))
 
