@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.codecs import long_to_bytes
 from chirpflow.functions.events import VALID, event_json
-from chirpflow.operators import analytics, catalog, clicks, dashboard, decode, ingest, posts, ranking, reach, reposts, suggestions, trends, windows
+from chirpflow.operators import analytics, archive, catalog, clicks, dashboard, decode, ingest, posts, ranking, reach, reposts, suggestions, trends, windows
 from chirpflow.operators.board_history import leaderboard_history
 from chirpflow.operators.lateness import late_records
 from chirpflow.schemas import BOARDS_TOPIC, COUNTS_TOPIC, LIKE_EVENT_TYPE
@@ -457,6 +457,13 @@ def trending_terms(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return trends.trending_terms(valid_posts(spark, root), n)
 
 
+def message_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive both logs in a fresh folder, and return what it holds by log, partition and day."""
+    path = run_folder(spark, "archive")
+    archive.archive_logs(_tweet_log(spark, root), _like_log(spark, root), path, run=0)
+    return archive.archive_summary(spark, path)
+
+
 # ---------------------------------------------------------------- dashboard
 
 
