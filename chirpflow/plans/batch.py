@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.codecs import long_to_bytes
 from chirpflow.functions.events import VALID, event_json
-from chirpflow.operators import analytics, archive, catalog, clicks, dashboard, decode, ingest, posts, ranking, reach, reposts, suggestions, trends, windows
+from chirpflow.operators import analytics, archive, catalog, catch_up, clicks, dashboard, decode, ingest, posts, ranking, reach, reposts, suggestions, trends, windows
 from chirpflow.operators.board_history import leaderboard_history
 from chirpflow.operators.lateness import late_records
 from chirpflow.schemas import BOARDS_TOPIC, COUNTS_TOPIC, LIKE_EVENT_TYPE
@@ -449,6 +449,28 @@ def co_liked_posts(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     return suggestions.co_liked_posts(resolved_clicks(spark, root, ["conference"]), tables.read_request_viewers(spark, root), n)
 
 
+def viewer_catch_up(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Write each viewer a message with the most liked posts since their last visit, and return these posts."""
+    path = run_folder(spark, "catch-up-messages")
+    viewers = tables.read_request_viewers(spark, root)
+    liked = reach.with_viewers(resolved_clicks(spark, root, ["conference"]), viewers)
+    liked = liked.groupBy("viewer_id", "conference", "tweet_id").agg(F.count("*").alias("likes")).checkpoint()
+    requests = reach.with_viewers(tables.read_like_requests(spark, root).select("request_id", "received_at"), viewers)
+    last_seen = requests.groupBy("viewer_id").agg(F.max("received_at").alias("last_seen"))
+    follows = liked.select("viewer_id", "conference").dropna().distinct().join(last_seen, "viewer_id")
+
+    records = valid_posts(spark, root)
+    latest = posts.latest_post_versions(records, with_versions=False)
+    first = records.groupBy("tweet_id").agg(F.min("rec_ts").alias("first_ts"))
+    likes = liked.groupBy("tweet_id").agg(F.sum("likes").alias("likes"))
+    counted = latest.where(F.col("conference").isNotNull()).join(first, "tweet_id").join(likes, "tweet_id", "left").fillna(0, ["likes"])
+    missed = catch_up.missed_posts(counted.select("conference", "tweet_id", "first_ts", "likes"), follows, n)
+
+    catch_up.catch_up_messages(missed, latest).write.parquet(path)
+    written = spark.read.parquet(path).select("viewer_id", F.explode("posts").alias("post"))
+    return written.select("viewer_id", "post.conference", "post.rank", "post.tweet_id", "post.likes")
+
+
 def repost_chain_depth(spark: SparkSession, root: str) -> DataFrame:
     return reposts.repost_chain_depth(tables.read_raw_posts(spark, root))
 
