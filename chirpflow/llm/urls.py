@@ -16,6 +16,7 @@ from chirpflow.llm.tables import staged
 
 HASHES = 3
 BITS_PER_KEY = 8
+SEGMENT = 256
 #: A cascade is sent to every task; a list beyond this size is joined instead.
 MOST_LISTED = 20_000_000
 
@@ -39,9 +40,14 @@ def _filter(keys: DataFrame, level: int, words: int) -> DataFrame:
     place = F.explode(F.array(*_places(F.col("key"), level, words))).alias("place")
     bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
     set_words = keys.select(place).groupBy(F.floor(F.col("place") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    by_word = set_words.agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("by_word"))
-    filled = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(words - 1).cast("long")), lambda word: F.coalesce(F.try_element_at("by_word", word), F.lit(0).cast("long")))
-    return by_word.select(filled.alias("words"))
+    # Words are looked up within short segments, so the work grows in proportion to the filter.
+    segment = F.floor(F.col("word") / SEGMENT).alias("segment")
+    by_word = F.map_from_entries(F.collect_list(F.struct(F.col("word") % SEGMENT, "bits"))).alias("by_word")
+    segments = keys.sparkSession.range(-(-words // SEGMENT)).withColumnRenamed("id", "segment")
+    found = segments.join(set_words.groupBy(segment).agg(by_word), "segment", "left")
+    filled = F.transform(F.sequence(F.lit(0), F.lit(SEGMENT - 1)), lambda word: F.coalesce(F.try_element_at("by_word", word.cast("long")), F.lit(0).cast("long")))
+    in_order = F.sort_array(F.collect_list(F.struct("segment", filled.alias("words"))))
+    return found.agg(F.flatten(in_order["words"]).alias("words"))
 
 
 class Cascade:
@@ -79,7 +85,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (allow or block).  A rule
     fits its host and all subdomains if the path starts with the rule's; the
-    longest one that fits decides.  URLs that no rule fits are not listed and so
+    longest one that fits decides; one listed with both verdicts blocks.  URLs that no rule fits are not listed and so
     allowed.  A null URL or one without ``://`` has an empty host and path.
     """
     parts = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
@@ -105,6 +111,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _judged_by_join(keyed: DataFrame, rules: DataFrame) -> DataFrame:
     """The same verdicts for a list that is too long to send to every task."""
+    rules = rules.groupBy("key").agg(F.max("verdict").alias("verdict"))  # block comes after allow
     fitting = keyed.select("page_id", F.explode("keys").alias("key")).join(rules, "key")
     best = fitting.groupBy("page_id").agg(F.max_by(F.struct("key", "verdict"), F.struct(F.length("key"), "key")).alias("best"))
     return keyed.join(best, "page_id", "left").select("page_id", "host", "path", F.col("best.key").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))

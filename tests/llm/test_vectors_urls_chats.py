@@ -90,6 +90,20 @@ def test_cascade_is_exact(spark):
     assert keys.where(cascade.holds(F.col("key")) != F.col("key").endswith("7")).count() == 0 and len(cascade.levels) > 1
 
 
+def test_filter_of_many_keys_holds_them_all(spark):
+    keys = spark.range(400_000).select(F.concat(F.lit("k"), "id").alias("key"))
+    cascade = urls.Cascade(keys.where("crc32(key) % 4 = 0"), keys)
+    assert keys.where(cascade.holds(F.col("key")) != (F.crc32("key") % 4 == 0)).isEmpty()
+
+
+def test_rule_with_both_verdicts_blocks(spark, monkeypatch):
+    pages = spark.createDataFrame([(1, "http://a.org/x")], "page_id long, url string")
+    rules = spark.createDataFrame([("org", "/", "block"), ("org", "/", "allow")], "host string, path string, verdict string")
+    for most in (urls.MOST_LISTED, 0):  # looked up in filters, then joined
+        monkeypatch.setattr(urls, "MOST_LISTED", most)
+        assert [r.verdict for r in urls.judge_urls(pages, rules).collect()] == ["block"]
+
+
 def test_chats_share_beginnings_and_read_back(spark, tmp_path):
     # Made-up chats, some with the template's own marks in their texts.
     marks = "</s>[INST] \\ok <s> [/INST]\\"
