@@ -1,5 +1,8 @@
 """Click parsing and as-of resolution against a brute-force replay."""
 
+from pyspark.sql import functions as F
+
+from chirpflow.operators.clicks import plain_tweet_id, with_click_tweet_id
 from chirpflow.plans import batch
 from tests import brute
 
@@ -54,3 +57,25 @@ def test_click_outcomes_by_server(spark, dataset):
     got = {r.server: [r.clicks, r.resolved, r.unknown_tweet, r.before_post]
            for r in batch.click_outcomes_by_server(spark, dataset).collect()}
     assert got == exp
+
+
+def test_plain_messages_give_their_id_without_a_json_parse(spark):
+    # Messages made up for the test; null stands for what only the JSON parse may decide.
+    cases = [
+        ('{"eventType":"tweetLike","tweetId":"12"}', "12"),
+        ('{ "tweetId" : 20171003000000000001 , "a" : "tweetId" }', "20171003000000000001"),
+        ('{"a":"b","tweetId":"x y","tweetId":"z"}', "x y"),
+        ('{"tweetId":""}', None),
+        ('{"tweetId":null,"tweetId":"1"}', None),
+        ('{"a":{"tweetId":"1"}}', None),
+        ('{"tweetId":"a\\u0062"}', None),
+        ('{"tweetId":007}', None),
+        ('{"tweetId":1.50}', None),
+        ('{"tweetId":"1"} {}', None),
+        ('{"tweetId":"1"', None),
+    ]
+    messages = spark.createDataFrame(cases, "message string, plain string")
+    rows = messages.select("plain", plain_tweet_id(F.col("message")).alias("found")).collect()
+    assert [r.found for r in rows] == [r.plain for r in rows]
+    whole = {r.message: r.tweet_id for r in with_click_tweet_id(messages).collect()}
+    assert [whole[message] for message, _ in cases] == ["12", "20171003000000000001", "x y", "", None, None, "ab", None, "1.50", None, None]
