@@ -73,6 +73,12 @@ def resolved_clicks(spark: SparkSession, root: str, post_columns: list[str] | No
     )
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to ``path`` and read back, so that several uses do not work them out again."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- decoding and codecs
 
 
@@ -451,20 +457,23 @@ def co_liked_posts(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 def viewer_catch_up(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Write each viewer a message with the most liked posts since their last visit, and return these posts."""
-    path = run_folder(spark, "catch-up-messages")
+    folder = run_folder(spark, "catch-up")
+    path = f"{folder}/messages"
     viewers = tables.read_request_viewers(spark, root)
-    liked = reach.with_viewers(resolved_clicks(spark, root, ["conference"]), viewers)
+    records = _stored(valid_posts(spark, root), f"{folder}/posts")
+    resolved = clicks.resolve_likes(like_clicks(spark, root), records, ["conference"], key_sample=click_key_sample(spark, root))
+    liked = reach.with_viewers(resolved, viewers)
     liked = liked.groupBy("viewer_id", "conference", "tweet_id").agg(F.count("*").alias("likes")).checkpoint()
     requests = reach.with_viewers(tables.read_like_requests(spark, root).select("request_id", "received_at"), viewers)
     last_seen = requests.groupBy("viewer_id").agg(F.max("received_at").alias("last_seen"))
     follows = liked.select("viewer_id", "conference").dropna().distinct().join(last_seen, "viewer_id")
 
-    records = valid_posts(spark, root)
     latest = posts.latest_post_versions(records, with_versions=False)
     first = records.groupBy("tweet_id").agg(F.min("rec_ts").alias("first_ts"))
     likes = liked.groupBy("tweet_id").agg(F.sum("likes").alias("likes"))
     counted = latest.where(F.col("conference").isNotNull()).join(first, "tweet_id").join(likes, "tweet_id", "left").fillna(0, ["likes"])
     missed = catch_up.missed_posts(counted.select("conference", "tweet_id", "first_ts", "likes"), follows, n)
+    missed = _stored(missed, f"{folder}/missed")
 
     catch_up.catch_up_messages(missed, latest).write.parquet(path)
     written = spark.read.parquet(path).select("viewer_id", F.explode("posts").alias("post"))

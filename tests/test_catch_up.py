@@ -67,3 +67,16 @@ def test_viewer_catch_up(spark, data_root, name):
     posts = [(r.conference, r.tweet_id, first[r.tweet_id], likes[r.tweet_id]) for r in latest if r.conference is not None]
     followed = [(viewer, conference, last_seen[viewer]) for viewer, found in follows.items() for conference in found]
     assert sorted(map(tuple, batch.viewer_catch_up(spark, root).collect())) == _expected(posts, followed)
+
+
+def test_posts_are_decoded_once(spark, data_root, monkeypatch):
+    used = []
+    decoded = batch.valid_posts
+
+    def counted(*args):
+        used.append(args)
+        return decoded(*args)
+
+    monkeypatch.setattr(batch, "valid_posts", counted)
+    assert not batch.viewer_catch_up(spark, os.path.join(data_root, "sf0.001")).isEmpty()
+    assert len(used) == 1
