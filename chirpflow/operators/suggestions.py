@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators.reach import with_viewers
 from chirpflow.plans.skew import salted_join
-from chirpflow.session import checkpoint_root
+from chirpflow.session import checkpoint_root, shuffle_partitions
 
 
 def _first(rows: DataFrame, groups: list[str], order: list[Column], n: int) -> DataFrame:
@@ -36,6 +36,12 @@ def _through_busy_viewers(tweets: DataFrame, shared: DataFrame, n: int) -> DataF
     return salted_join(tweets, partners, "circle", ["tweet_id"]).where("tweet_id <> other").drop("circle")
 
 
+def _numbered(tweets: DataFrame) -> DataFrame:
+    """``tweet_id`` and a ``number`` for each, in the same order: shorter to move about than the ids."""
+    ordered = tweets.repartitionByRange(shuffle_partitions(tweets.sparkSession), "tweet_id").sortWithinPartitions("tweet_id")
+    return ordered.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+
+
 def co_liked_posts(likes: DataFrame, viewers: DataFrame, n: int = 3, busy_likes: int = 1000) -> DataFrame:
     """For each liked tweet the ``n`` others whose viewers overlap most with its own (Jaccard index).
 
@@ -43,12 +49,15 @@ def co_liked_posts(likes: DataFrame, viewers: DataFrame, n: int = 3, busy_likes:
     more than ``busy_likes`` tweets, would make too many pairs.  So tweets liked by
     the same busy viewers form a circle, and only circles are paired for them.
     The result is exact and the same for every ``busy_likes``; pairs only become
-    many if there are many busy viewers with tastes of their own.
+    many if there are many busy viewers with tastes of their own.  Pairs hold the
+    numbers of their tweets; only the result gets the ids back.
     """
     checkpoint_root(likes.sparkSession)
-    known = with_viewers(likes, viewers).select("tweet_id", "viewer_id").dropna().distinct().checkpoint()
-    busy = known.groupBy("viewer_id").agg((F.count("*") > busy_likes).alias("busy")).where("busy")
-    known = salted_join(known, busy, "viewer_id", ["tweet_id"], "left").checkpoint()
+    liked = with_viewers(likes, viewers).select("tweet_id", "viewer_id").dropna().distinct().checkpoint()
+    numbers = _numbered(liked.select("tweet_id").distinct())
+    known = salted_join(liked, numbers, "tweet_id", ["viewer_id"]).select(F.col("number").alias("tweet_id"), "viewer_id")
+    busy = liked.groupBy("viewer_id").agg((F.count("*") > busy_likes).alias("busy")).where("busy")
+    known = salted_join(known, busy, "viewer_id", ["tweet_id"], "left", key_sample=liked).checkpoint()
 
     # Two 64-bit sums over its busy viewers tell a tweet's circle; its first tweet names it.
     hashes = [F.bit_xor(F.when(F.col("busy"), F.xxhash64("viewer_id", F.lit(i)))).alias(f"mark{i}") for i in range(2)]
@@ -73,12 +82,15 @@ def co_liked_posts(likes: DataFrame, viewers: DataFrame, n: int = 3, busy_likes:
     pairs = salted_join(pairs.withColumn("circles", both), common, "circles", ["tweet_id", "other"], "left")
     pairs = pairs.withColumn("shared", F.col("ordinary") + F.coalesce("busy", F.lit(0)))
     columns = ["tweet_id", "viewers", "other", "other_viewers", "shared"]
-    there, back = pairs.select(*columns), pairs.select("other", "other_viewers", "tweet_id", "viewers", "shared").toDF(*columns)
+    there = F.struct(*columns)
+    back = F.struct(*[F.col(side).alias(c) for side, c in zip(["other", "other_viewers", "tweet_id", "viewers", "shared"], columns)])
 
-    best = _most_alike(there.union(back), n).select(*columns)
+    best = _most_alike(pairs.select(F.inline(F.array(there, back))), n).select(*columns)
     candidates = best.union(_through_busy_viewers(tweets, shared, n).select(*columns))
     # A pair found both ways counts its ordinary viewers only once; the greater number is the whole one.
     whole = candidates.groupBy("tweet_id", "viewers", "other", "other_viewers").agg(F.max("shared").alias("shared"))
-    return _most_alike(whole, n).select(
-        "tweet_id", "rank", F.col("other").alias("other_tweet_id"), F.col("shared").alias("shared_viewers"), "overlap"
-    )
+    # Popular tweets are among the best of many others.
+    ranked = _most_alike(whole, n).checkpoint()
+    named = salted_join(ranked, numbers.toDF("other_tweet_id", "other"), "other", ["tweet_id"])
+    named = named.withColumnRenamed("tweet_id", "number").join(numbers, "number")
+    return named.select("tweet_id", "rank", "other_tweet_id", F.col("shared").alias("shared_viewers"), "overlap")
