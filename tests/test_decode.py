@@ -2,6 +2,7 @@
 
 import pandas as pd
 
+from chirpflow.functions.events import with_decoded_event
 from chirpflow.plans import batch
 from tests import brute
 
@@ -52,3 +53,11 @@ def test_topic_record_scan_numbers_in_arrival_order(spark, dataset):
     assert len(m) == len(d) == len(got)
     assert (m.seq == m.seq_e).all()
     assert sorted(got.seq) == list(range(1, len(got) + 1))
+
+
+def test_each_record_is_parsed_and_judged_once(spark):
+    records = spark.createDataFrame([(b'{"tweetId":"1"}',)], "rec_value binary")
+    valid = with_decoded_event(records).where("status = 'valid'").select("tweet_id")
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1 and plan.count("map_keys(") == 1
+    assert [row.tweet_id for row in valid.collect()] == ["1"]
