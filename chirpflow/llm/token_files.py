@@ -26,6 +26,8 @@ from chirpflow.llm.chunks import ChunkIds
 
 INDEX = "doc_id long, file string, offset long, length long, n_tokens long, ids_crc32 long, before long"
 _HEAD, _TAIL = struct.Struct("<QI"), struct.Struct("<Ic")
+#: How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 
 
 def masked(data: bytes) -> int:
@@ -60,8 +62,20 @@ def _known_ids(tokenizer_path: str, dtype: str) -> ChunkIds:
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.encode_special_tokens = True
 
+    spaced = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    spaced[[token_id for token, token_id in tokenizer.get_vocab().items() if token.startswith(_SPACE)]] = True
+
     def encode(chunks: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=dtype).tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        # Chunks whose only space comes first are encoded as one text, which takes
+        # a third of the time; a token with a space then begins each of them.
+        joined = len(chunks) > 1 and all(chunk.rfind(" ") == 0 for chunk in chunks)
+        texts = ["".join(chunks)] if joined else chunks
+        found = [np.array(e.ids, dtype=dtype) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if not joined:
+            return [ids.tobytes() for ids in found]
+        data = found[0].tobytes()
+        starts = (np.flatnonzero(spaced[found[0]]) * found[0].itemsize).tolist()
+        return [data[start:end] for start, end in zip(starts, [*starts[1:], len(data)])]
 
     return ChunkIds(encode)
 

@@ -68,6 +68,29 @@ def test_token_files_hold_every_document_in_order(spark, tmp_path):
             assert np.frombuffer(file.read(row.length - 8), "<u2").tolist() == ids
 
 
+def test_new_words_are_encoded_as_one_text(monkeypatch):
+    path, asked = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), []
+
+    class Counting:
+        def __init__(self):
+            self.real = Tokenizer.from_file(path)
+
+        def __getattr__(self, name):
+            return getattr(self.real, name)
+
+        def encode_batch_fast(self, texts, **options):
+            asked.append(len(texts))
+            return self.real.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(token_files, "Tokenizer", type("", (), {"from_file": staticmethod(lambda _: Counting())}))
+    known = token_files._known_ids.__wrapped__(path, "<u2")
+    asked.clear()
+    texts = ["one zwei trois, 4 \u0120x it's\ttab \u00e9", "two  spaces \n here "]  # made up
+    expected = [np.array(Tokenizer.from_file(path).encode(text).ids, "<u2").tobytes() for text in texts]
+    assert list(known.of_texts(texts[:1])) == expected[:1] and asked == [1, 1]
+    assert list(known.of_texts(texts)) == expected
+
+
 def test_damaged_records_are_found():
     record = token_files.frame(b"payload") + b"\n"
     assert list(token_files.payloads(record)) == [(0, b"payload")]
