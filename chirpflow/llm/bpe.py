@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chirpflow.llm.chunks import ChunkIds, id_lists
+from chirpflow.llm.chunks import ChunkIds, first_known, id_lists
 
 # Split pattern of the byte-level vocabularies: contractions, words, numbers,
 # other signs, white space.
@@ -143,20 +143,25 @@ class PrefixEncoding:
 
 
 class BytePairEncoder:
-    """Encodes texts piece by piece, as the split pattern cuts them."""
+    """Encodes texts piece by piece, as the split pattern cuts them.
 
-    def __init__(self, ranks: dict[bytes, int], prefix_limit: int = 500_000):
+    What it remembers takes at most about ``room`` bytes for words and 100 for
+    each of ``prefix_limit`` prefixes.  Worker processes hold on to that while
+    they run later jobs, so it has to be small beside what those need.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], prefix_limit: int = 150_000, room: int = 64 << 20):
         self.merges = Merges(ranks)
         self.prefixes: dict[bytes, int] = {}
         self.prefix_limit = prefix_limit
         self.pieces = regex.compile(SPLIT_PATTERN)
         self.dtype = "<u2" if len(ranks) <= 1 << 16 else "<u4"
-        self.known = ChunkIds(lambda chunks: [np.array(self.encode(c), dtype=self.dtype).tobytes() for c in chunks])
+        self.known = ChunkIds(lambda chunks: [np.array(self.encode(c), dtype=self.dtype).tobytes() for c in chunks], room)
 
     def encode(self, text: str) -> list[int]:
         ids = []
         if len(self.prefixes) > self.prefix_limit:
-            self.prefixes.clear()
+            self.prefixes = first_known(self.prefixes)
         for piece in self.pieces.findall(text):
             data = piece.encode("utf-8", "replace")
             whole = self.merges.ranks.get(data)
@@ -178,7 +183,8 @@ def _tokens(path: str) -> list[bytes]:
 
 def _encode(texts: pa.Array, ranks_path: str) -> pa.Array:
     encoder = _encoder(ranks_path)
-    return id_lists(list(encoder.known.of_texts(texts.to_pylist())), encoder.dtype)
+    # One text at a time, as a batch of them takes much room in Python.
+    return id_lists(list(encoder.known.of_texts(text.as_py() for text in texts)), encoder.dtype)
 
 
 def _decode(lists: pa.Array, ranks_path: str) -> pa.Array:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,17 @@ def cut(text: str) -> list[str]:
     return text.split(" ") if _SPACE_RUN.search(text) is None else _CUT.split(text)
 
 
+def first_known(known: dict) -> dict:
+    """The quarter of ``known`` that was learned first: common words turn up early, most later ones never again."""
+    return dict(islice(known.items(), len(known) // 4))
+
+
+def _size(found: dict[str, bytes]) -> int:
+    return sum(map(len, found)) + sum(map(len, found.values())) + _ENTRY_BYTES * len(found)
+
+
 class ChunkIds:
-    """Ids of chunks as raw bytes, forgotten when they take more than ``room`` bytes.
+    """Ids of chunks as raw bytes; when they would take more than ``room`` bytes, the later ones are forgotten.
 
     ``encode`` takes chunks that are not known yet and returns the ids of each.
     """
@@ -64,11 +74,11 @@ class ChunkIds:
         return found
 
     def _keep(self, found: dict[str, bytes]) -> None:
-        size = sum(map(len, found)) + sum(map(len, found.values())) + _ENTRY_BYTES * len(found)
+        size = _size(found)
         if self.taken + size > self.room:
-            self.known.clear()
-            self.taken = 0
-        if size <= self.room:
+            self.known = first_known(self.known)
+            self.taken = _size(self.known)
+        if self.taken + size <= self.room:
             self.known.update(found)
             self.taken += size
 

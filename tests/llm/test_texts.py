@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 import zlib
 
 import numpy as np
@@ -39,6 +40,16 @@ def test_encoding_is_that_of_plain_merging_and_decodes(spark, ranks_path):
         assert bytes(row["bytes"]).decode() == (row.text or "")
 
 
+def test_an_encoder_that_met_many_words_stays_small(ranks_path):
+    encoder = bpe.BytePairEncoder(bpe.load_ranks(ranks_path))
+    encoder.known.encode = lambda chunks: [b"\0\0"] * len(chunks)
+    for start in range(0, 700_000, 1000):
+        list(encoder.known.of_texts([" ".join(f"made-up-{i}" for i in range(start, start + 1000))]))
+    known = encoder.known.known
+    assert sys.getsizeof(known) + sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in known.items()) < 80 << 20
+    assert "made-up-1" in known and "made-up-699999" in known
+
+
 def test_edits_and_appends_equal_a_fresh_encoding(ranks_path):
     merges = bpe.Merges(bpe.load_ranks(ranks_path))
     rng = random.Random(2)
