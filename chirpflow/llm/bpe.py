@@ -3,7 +3,9 @@
 For every prefix of a piece exactly one token can end its encoding: the token
 that fits the last token of the prefix before it.  Storing that token for each
 prefix gives the encoding of all prefixes at once, so appended bytes cost only
-their own work, and after an edit everything before it is kept.
+their own work, and after an edit everything before it is kept.  Short pieces
+need few of their prefixes and share them with others, so for these only the
+prefixes asked for are worked out.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-_SHARED_BYTES = 24
+#: Longer pieces hardly share their beginnings with others.
+_SHORT_BYTES = 64
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -38,15 +41,17 @@ def load_ranks(path: str) -> dict[bytes, int]:
 class Merges:
     """A vocabulary of merge ranks and which two tokens may stand side by side."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 100_000):
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
         # The two tokens that the last merge joined; a single byte stands for itself.
         self.halves = {rank: self._halves(token, rank) for token, rank in ranks.items()}
-        sizes = defaultdict(lambda: {1})
+        sizes = defaultdict(lambda: {1, 2})
         for token in ranks:
-            sizes[token[-2:]].add(len(token))
-        self._sizes = {end: sorted(found, reverse=True) for end, found in sizes.items()}
+            sizes[token[-3:]].add(len(token))
+        self._sizes = {end: tuple(sorted(found, reverse=True)) for end, found in sizes.items()}
+        self.pairs: dict[tuple[int, int], bool] = {}
+        self.most_pairs = most_pairs
 
     def merge(self, data: bytes, below: int | None = None) -> list[int]:
         """Merge the adjacent pair of lowest rank until none of rank ``below`` is left."""
@@ -68,7 +73,17 @@ class Merges:
         return (parts[0], parts[-1]) if len(parts) <= 2 else (-1, -1)
 
     def fits(self, before: int, token: int) -> bool:
-        """Whether merging the bytes of both tokens gives just these two again.
+        """Whether merging the bytes of both tokens gives just these two again."""
+        pair = before, token
+        known = self.pairs.get(pair)
+        if known is None:
+            if len(self.pairs) >= self.most_pairs:
+                self.pairs = first_known(self.pairs)
+            known = self.pairs[pair] = self._stays_apart(before, token)
+        return known
+
+    def _stays_apart(self, before: int, token: int) -> bool:
+        """Whether nothing merges across the border of two tokens.
 
         Merges are taken back, the latest first, to see every pair that ever met
         at the border; none may have been due before the merge that used it up.
@@ -86,34 +101,22 @@ class Merges:
             else:
                 return True
 
-    def sizes_ending(self, end: bytes) -> list[int]:
-        """Lengths of the tokens that end in these two bytes, or are the last of them."""
-        return self._sizes.get(end, [1])
+    def sizes_ending(self, end: bytes) -> tuple[int, ...]:
+        """Lengths that tokens may have which end in these three bytes, or are the last of them."""
+        return self._sizes.get(end, (2, 1))
 
 
 class PrefixEncoding:
-    """The encoding of every prefix of some bytes, by its last token.
+    """The encoding of every prefix of some bytes, by its last token."""
 
-    ``shared`` carries the last tokens of short prefixes from one piece to the
-    next, so that only what a piece adds to the earlier ones is worked out.
-    """
-
-    def __init__(self, merges: Merges, data: bytes = b"", shared: dict[bytes, int] | None = None):
+    def __init__(self, merges: Merges, data: bytes = b""):
         self.merges, self.data, self.last = merges, b"", [-1]
-        self.shared = {} if shared is None else shared
         self.append(data)
 
     def append(self, more: bytes) -> None:
         self.data += more
         for end in range(len(self.last), len(self.data) + 1):
-            if end > _SHARED_BYTES:
-                self.last.append(self._last_token(end))
-                continue
-            prefix = self.data[:end]
-            token = self.shared.get(prefix)
-            if token is None:
-                token = self.shared[prefix] = self._last_token(end)
-            self.last.append(token)
+            self.last.append(self._last_token(end))
 
     def edit(self, start: int, stop: int, new: bytes) -> None:
         """Replace ``data[start:stop]``; prefixes that end before it are kept."""
@@ -124,7 +127,7 @@ class PrefixEncoding:
 
     def _last_token(self, end: int) -> int:
         data, ranks = self.data, self.merges.ranks
-        for size in self.merges.sizes_ending(data[max(0, end - 2) : end]):
+        for size in self.merges.sizes_ending(data[max(0, end - 3) : end]):
             if size > end:
                 continue
             token = ranks.get(data[end - size : end])
@@ -142,31 +145,67 @@ class PrefixEncoding:
         return found[::-1]
 
 
+class SharedPrefixes:
+    """Encodes short pieces from their prefixes, each worked out when first asked for.
+
+    Ids are raw bytes of the type ``dtype``.
+    """
+
+    def __init__(self, merges: Merges, dtype: str, most: int):
+        self.merges, self.most = merges, most
+        # Without the tokens that merging never reaches.
+        self.tokens = {token: (rank, np.array(rank, dtype).tobytes()) for token, rank in merges.ranks.items() if merges.halves[rank][0] >= 0}
+        self.known: dict[bytes, tuple[int, bytes]] = {}
+
+    def encode(self, piece: bytes) -> bytes:
+        if len(self.known) > self.most:
+            self.known = first_known(self.known)
+        return self._encoding(piece)[1]
+
+    def _encoding(self, data: bytes) -> tuple[int, bytes]:
+        """The last token of ``data``, and all its ids."""
+        for size in self.merges.sizes_ending(data[-3:]):
+            token = self.tokens.get(data[-size:])
+            if token is None:
+                continue
+            rest = data[:-size]
+            if not rest:
+                return token
+            before = self.known.get(rest)
+            if before is None:
+                before = self.known[rest] = self._encoding(rest)
+            if self.merges.fits(before[0], token[0]):
+                return token[0], before[1] + token[1]
+        raise ValueError("the vocabulary lacks a single byte")
+
+
 class BytePairEncoder:
     """Encodes texts piece by piece, as the split pattern cuts them.
 
-    What it remembers takes at most about ``room`` bytes for words and 100 for
-    each of ``prefix_limit`` prefixes.  Worker processes hold on to that while
-    they run later jobs, so it has to be small beside what those need.
+    What it remembers takes at most about ``room`` bytes for words, 250 for each
+    of ``prefix_limit`` prefixes and 13 MB for pairs of tokens.  Worker processes
+    hold on to that while they run later jobs, so it has to be small beside what
+    those need.
     """
 
-    def __init__(self, ranks: dict[bytes, int], prefix_limit: int = 150_000, room: int = 64 << 20):
+    def __init__(self, ranks: dict[bytes, int], prefix_limit: int = 60_000, room: int = 64 << 20):
         self.merges = Merges(ranks)
-        self.prefixes: dict[bytes, int] = {}
-        self.prefix_limit = prefix_limit
         self.pieces = regex.compile(SPLIT_PATTERN)
         self.dtype = "<u2" if len(ranks) <= 1 << 16 else "<u4"
-        self.known = ChunkIds(lambda chunks: [np.array(self.encode(c), dtype=self.dtype).tobytes() for c in chunks], room)
-
-    def encode(self, text: str) -> list[int]:
-        ids = []
-        if len(self.prefixes) > self.prefix_limit:
-            self.prefixes = first_known(self.prefixes)
-        for piece in self.pieces.findall(text):
-            data = piece.encode("utf-8", "replace")
-            whole = self.merges.ranks.get(data)
-            ids.extend(PrefixEncoding(self.merges, data, self.prefixes).ids() if whole is None else [whole])
-        return ids
+        self.prefixes = SharedPrefixes(self.merges, self.dtype, prefix_limit)
+        self.known = ChunkIds(lambda chunks: list(map(self.encode, chunks)), room)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as raw bytes of the type ``dtype``."""
+        # Letters after a space are one piece.
+        pieces = [text] if text[:1] == " " and text[1:].isalpha() else self.pieces.findall(text)
+        return b"".join([self._piece(piece.encode("utf-8", "replace")) for piece in pieces])
+
+    def _piece(self, data: bytes) -> bytes:
+        whole = self.merges.ranks.get(data)
+        if whole is None and len(data) <= _SHORT_BYTES:
+            return self.prefixes.encode(data)
+        return np.array(PrefixEncoding(self.merges, data).ids() if whole is None else [whole], self.dtype).tobytes()
 
 
 @cache

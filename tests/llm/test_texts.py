@@ -50,6 +50,18 @@ def test_an_encoder_that_met_many_words_stays_small(ranks_path):
     assert "made-up-1" in known and "made-up-699999" in known
 
 
+def test_new_words_need_few_of_their_prefixes(ranks_path, monkeypatch):
+    rng, asked = random.Random(3), []
+    parts = ["than", "tion", "able", "ing", "ouen", "straße", "слово", "漢字"]
+    words = [" " + "".join(rng.choices(parts, k=rng.randint(2, 9))) for _ in range(500)]  # made up
+    encoder = bpe.BytePairEncoder(bpe.load_ranks(ranks_path))
+    real = bpe.Merges.sizes_ending  # called once for each prefix that is worked out
+    monkeypatch.setattr(bpe.Merges, "sizes_ending", lambda self, end: asked.append(end) or real(self, end))
+    found = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.known.encode(words)]
+    assert found == [encoder.merges.merge(word.encode()) for word in words]
+    assert len(asked) < sum(len(word.encode()) for word in words) / 3
+
+
 def test_edits_and_appends_equal_a_fresh_encoding(ranks_path):
     merges = bpe.Merges(bpe.load_ranks(ranks_path))
     rng = random.Random(2)
